@@ -28,20 +28,21 @@ from pyspark.sql import types as T
 cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])
 
 
-def page_udf(fn, fields: str):
-    """Vectorised UDF ``(body, url) -> array<struct<fields>>`` around ``fn``."""
+def page_udf(fn, fields: str, n_inputs: int = 2):
+    """Vectorised UDF ``(body, url, ...) -> array<struct<fields>>`` around ``fn``."""
     element = T._parse_datatype_string(f"struct<{fields}>")
     names = [f.name for f in element.fields]
     result_type = T.ArrayType(element)
 
-    def run(body: pd.Series, url: pd.Series) -> pd.Series:
+    def run(*series: pd.Series) -> pd.Series:
         out = []
-        for b, u in zip(body, url):
+        for values in zip(*series):
+            b = values[0]
             if b is None or (isinstance(b, float) and pd.isna(b)):
                 out.append([])
                 continue
             try:
-                rows = fn(b, u)
+                rows = fn(*values)
             except Exception:
                 rows = []
             out.append([r if isinstance(r, dict) else dict(zip(names, r)) for r in rows])
@@ -58,11 +59,17 @@ def extract(
     pos: str = "pos",
     body: str = "body",
     url: str = "url",
+    extra: list[str] = (),
 ) -> DataFrame:
-    """One row per record ``fn`` finds on each page, numbered by ``pos`` from 0."""
-    udf = page_udf(fn, fields)
+    """One row per record ``fn`` finds on each page, numbered by ``pos`` from 0.
+
+    ``fn`` is called as ``fn(body, url, *extra)`` with the values of the
+    ``extra`` columns, so one pass can serve pages of several sites.
+    """
+    inputs = [body, url, *extra]
+    udf = page_udf(fn, fields, len(inputs))
     key_cols = [F.col(k) if isinstance(k, str) else k for k in keys]
-    exploded = pages.select(*key_cols, F.posexplode(udf(F.col(body), F.col(url))).alias(pos, "_r"))
+    exploded = pages.select(*key_cols, F.posexplode(udf(*[F.col(c) for c in inputs])).alias(pos, "_r"))
     return exploded.select(*[c for c in exploded.columns if c != "_r"], "_r.*")
 
 

@@ -64,6 +64,7 @@ class StoredTable:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
+        _write_text(self.spark, f"{target}/_schema.json", df.schema.json())
         return target
 
     def append(self, df: DataFrame) -> str:
@@ -78,6 +79,11 @@ class StoredTable:
         target = self.current()
         if target is None:
             raise FileNotFoundError(f"no committed version in {self.path}")
+        if exists(self.spark, f"{target}/_schema.json"):
+            from pyspark.sql.types import StructType
+
+            schema = StructType.fromJson(json.loads(_read_text(self.spark, f"{target}/_schema.json")))
+            return self.spark.read.schema(schema).parquet(target)
         return self.spark.read.parquet(target)
 
 

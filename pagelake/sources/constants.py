@@ -15,8 +15,15 @@ from pagelake.sources import tables as S
 MAX_SITES = 1000
 
 
+_CACHE: dict[tuple, dict] = {}
+
+
 def site_constants(spark: SparkSession, root: str) -> dict[str, dict[str, str]]:
-    rows = S.sites(spark, root).limit(MAX_SITES + 1).collect()
-    if len(rows) > MAX_SITES:
-        raise ValueError("sites table is larger than a dimension table should be")
-    return {r["site"]: r.asDict() for r in rows}
+    """Site label -> its constants; read once per session and input folder."""
+    key = (spark.sparkContext.applicationId, root)
+    if key not in _CACHE:
+        rows = S.sites(spark, root).limit(MAX_SITES + 1).collect()
+        if len(rows) > MAX_SITES:
+            raise ValueError("sites table is larger than a dimension table should be")
+        _CACHE[key] = {r["site"]: r.asDict() for r in rows}
+    return _CACHE[key]
