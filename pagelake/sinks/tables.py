@@ -149,6 +149,48 @@ class Collections:
         return out
 
 
+class BatchLog:
+    """One committed write per micro-batch id, for exactly-once stream sinks.
+
+    ``write(batch_id, df)`` stores ``df`` as the batch's table unless that
+    batch already committed, so a batch replayed after a failure or a
+    restart is written once.  ``read()`` is the union of all committed batches.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _table(self, batch_id: int) -> StoredTable:
+        return StoredTable(self.spark, f"{self.path}/batch={batch_id:012d}")
+
+    def committed(self, batch_id: int) -> bool:
+        return self._table(batch_id).current() is not None
+
+    def write(self, batch_id: int, df: DataFrame) -> bool:
+        if self.committed(batch_id):
+            return False
+        self._table(batch_id).replace(df)
+        return True
+
+    def versions(self) -> list[str]:
+        names = [n for n in list_dirs(self.spark, self.path) if n.startswith("batch=")]
+        current = [StoredTable(self.spark, f"{self.path}/{n}").current() for n in names]
+        return [c for c in current if c is not None]
+
+    def read(self, schema=None) -> DataFrame:
+        from pyspark.sql.types import StructType
+
+        paths = self.versions()
+        if schema is None:
+            if not paths:
+                raise FileNotFoundError(f"no committed batch in {self.path}")
+            schema = StructType.fromJson(json.loads(_read_text(self.spark, f"{paths[0]}/_schema.json")))
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, p = _fs(spark, path)
     stream = fs.create(p, False)

@@ -20,7 +20,7 @@ _CACHE: dict[tuple, dict] = {}
 
 def site_constants(spark: SparkSession, root: str) -> dict[str, dict[str, str]]:
     """Site label -> its constants; read once per session and input folder."""
-    key = (spark.sparkContext.applicationId, root)
+    key = (spark.sparkContext.applicationId, S.table_path(root, "sites"))
     if key not in _CACHE:
         rows = S.sites(spark, root).limit(MAX_SITES + 1).collect()
         if len(rows) > MAX_SITES:

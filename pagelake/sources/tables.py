@@ -7,6 +7,10 @@ Inputs are Parquet tables in one folder, one ``<name>.parquet`` each:
 * ``crawl_runs``, ``sites``, ``searches``: crawl, site and search constants;
 * ``vacancy_store``: vacancies stored by an earlier load.
 
+A job's ``root`` is the folder of tables, or a mapping from table name to a
+path or a DataFrame; streaming jobs use the mapping to run batch plans over
+the pages of one micro-batch.
+
 Scans are lazy, so filters on ``site``/``kind`` and the columns a job uses
 reach the Parquet reader (``PushedFilters`` / ``ReadSchema`` in the plan).
 Fetching is replaced by these scans: a crawl's request becomes a lookup of
@@ -26,14 +30,46 @@ CAPTURE_KINDS = ("api", "listing", "detail", "snapshot")
 CAPTURE_KEY = ("crawl_id", "fetched_at", "url")
 
 
-def table_path(root: str, name: str) -> str:
+def table_path(root, name: str) -> str:
+    if isinstance(root, dict):
+        return root[name]
     return os.path.join(root, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, root, name: str) -> DataFrame:
+    if isinstance(root, dict) and isinstance(root.get(name), DataFrame):
+        return root[name]
     return spark.read.parquet(table_path(root, name))
 
 
+def with_tables(root, **frames) -> dict:
+    """A table mapping equal to ``root`` with some tables replaced by DataFrames."""
+    base = dict(root) if isinstance(root, dict) else {
+        n: table_path(root, n) for n in ("captures", "images", "crawl_runs", "sites", "searches", "vacancy_store")
+    }
+    base.update(frames)
+    return base
+
+
+def capture_stream(spark: SparkSession, root, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Captures read as a stream of appended files.
+
+    A capture folder is streamed as it is; a single capture file is streamed
+    from its parent folder with a file-name filter.
+    """
+    path = table_path(root, "captures")
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(jpath).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", jpath.getName()).parquet(jpath.getParent().toString())
+
+
 def scan_captures(
     spark: SparkSession,
     root: str,
