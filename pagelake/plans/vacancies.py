@@ -273,3 +273,11 @@ def vacancy_upsert(spark: SparkSession, root: str, store: str | None = None) ->
     merged = latest.select(*STORE_COLUMNS, "updated").unionByName(kept)
     target.replace(merged.withColumn("load_id", F.lit(uuid.uuid4().hex)))
     return target.read().select(*STORE_COLUMNS, "updated")
+
+
+# Reference SQL (DuckDB dialect, input tables as views under their names):
+# the default salary search, straight from the stored table.
+VACANCY_SALARY_SEARCH_SQL = """
+SELECT id, source, name, link, min_compensation, max_compensation, compensation_currency, location
+FROM vacancy_store WHERE min_compensation > 100000
+"""
