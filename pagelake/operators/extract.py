@@ -11,6 +11,12 @@ that walks one page's tree.  ``page_udf`` wraps it as a vectorised pandas UDF
 
 A page that makes an extractor raise yields no records instead of failing the
 job; callers that need to see such pages compare page and record counts.
+
+Parsing is the costly step, so it must run on every core.  A large input is
+read as many splits and parsed where it lies.  An input that arrives as fewer
+splits than the cluster has cores (a small table, one row group, one
+unsplittable file) is first hash-spread over the cores by capture identity,
+a shuffle bounded by the size of such an input.
 """
 
 from __future__ import annotations
@@ -51,6 +57,19 @@ def page_udf(fn, fields: str, n_inputs: int = 2):
     return F.pandas_udf(run, result_type)
 
 
+def spread(pages: DataFrame, keys=("crawl_id", "url", "fetched_at")) -> DataFrame:
+    """``pages`` spread over all cores when it would be read as fewer splits."""
+    if pages.isStreaming:
+        return pages
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() >= cores:
+        return pages
+    present = [k for k in keys if k in pages.columns]
+    if present:
+        return pages.repartition(cores, *present)
+    return pages.repartition(cores)
+
+
 def extract(
     pages: DataFrame,
     fn,
@@ -68,6 +87,7 @@ def extract(
     """
     inputs = [body, url, *extra]
     udf = page_udf(fn, fields, len(inputs))
+    pages = spread(pages)
     key_cols = [F.col(k) if isinstance(k, str) else k for k in keys]
     exploded = pages.select(*key_cols, F.posexplode(udf(*[F.col(c) for c in inputs])).alias(pos, "_r"))
     return exploded.select(*[c for c in exploded.columns if c != "_r"], "_r.*")

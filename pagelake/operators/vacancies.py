@@ -85,15 +85,21 @@ BOARD_EXTRACTORS = {"hh": hh_cards, "superjob": superjob_cards}
 FIRST_PAGE = {"hh": 0, "superjob": 1}
 
 
-def extract_cards(pages: DataFrame, site: str) -> DataFrame:
-    """All cards (with or without anchor) of one board's listing pages.
+def board_cards(body: str, url: str, site: str) -> list[tuple]:
+    """Cards of a listing page of either board, by the page's site."""
+    fn = BOARD_EXTRACTORS.get(site)
+    return fn(body, url) if fn is not None else []
+
+
+def extract_cards(pages: DataFrame) -> DataFrame:
+    """All cards (with or without anchor) of the boards' listing pages.
 
     Keys kept: crawl_id, seq, fetched_at, url, site; ``pos`` is the card's
     position among all cards of the page.
     """
     return extract(
-        pages, BOARD_EXTRACTORS[site], CARD_FIELDS,
-        ["site", "crawl_id", "seq", "fetched_at", "url"],
+        pages, board_cards, CARD_FIELDS,
+        ["site", "crawl_id", "seq", "fetched_at", "url"], extra=["site"],
     )
 
 

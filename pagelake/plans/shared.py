@@ -20,10 +20,12 @@ def shared(spark: SparkSession, key: tuple, build) -> DataFrame:
     """The checkpointed result of ``build()`` for ``key`` in this session.
 
     Keys holding anything but plain values (such as a table mapping with
-    DataFrames, as streaming jobs pass) are built afresh each time.
+    DataFrames, as streaming jobs pass) are built and checkpointed afresh
+    each time.
     """
-    if not all(isinstance(k, (str, int, tuple)) for k in key):
-        return build()
+    if not all(k is None or isinstance(k, (str, int, tuple)) for k in key):
+        session.checkpoint_dir(spark)
+        return build().checkpoint(eager=True)
     full_key = (spark.sparkContext.applicationId,) + key
     if full_key not in _SHARED:
         session.checkpoint_dir(spark)

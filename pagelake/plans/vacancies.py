@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pagelake import session
 from pagelake.operators import paging
 from pagelake.operators import vacancies as V
+from pagelake.plans.shared import shared
 from pagelake.sinks.tables import StoredTable
 from pagelake.sources import tables as S
 from pagelake.sources.constants import site_constants
@@ -72,15 +73,28 @@ def listing_pages(spark: SparkSession, root: str, boards, max_pages: int | None
     return pages
 
 
-def all_cards(spark: SparkSession, root: str, boards=BOARDS, pages: DataFrame | None = None) -> DataFrame:
-    """Raw cards of successful listing pages of the boards, copies removed."""
-    if pages is None:
-        pages = S.scan_captures(spark, root, boards, "listing")
+def all_cards(
+    spark: SparkSession, root: str, boards=BOARDS, pages: DataFrame | None = None, max_pages: int | None = None
+) -> DataFrame:
+    """Raw cards of successful listing pages of the boards, copies removed.
+
+    Pages of both boards are parsed in one pass (one Python evaluation per
+    page, dispatching on the site).  Without explicit ``pages`` the cards of
+    the listing table (under the page cap) are checkpointed once per session,
+    so jobs that use them in several branches never parse a page twice.
+    """
+    boards = tuple(boards)
+    if pages is not None:
+        return _extract_cards(pages)
+    return shared(
+        spark, ("board_cards", root, boards, max_pages),
+        lambda: _extract_cards(listing_pages(spark, root, boards, max_pages)),
+    )
+
+
+def _extract_cards(pages: DataFrame) -> DataFrame:
     good = pages.filter((F.col("status") == 200) & F.col("body").isNotNull())
-    frames = [V.extract_cards(good.filter(F.col("site") == b), b) for b in boards]
-    cards = frames[0]
-    for f in frames[1:]:
-        cards = cards.unionByName(f)
+    cards = V.extract_cards(good)
     return cards.dropDuplicates(["crawl_id", "fetched_at", "url", "pos"])
 
 
@@ -96,7 +110,7 @@ def vacancy_rows(spark: SparkSession, root: str, boards=None, max_pages: int = 1
     """
     boards = choose_boards(boards)
     pages = listing_pages(spark, root, boards, max_pages)
-    cards = all_cards(spark, root, boards, pages)
+    cards = all_cards(spark, root, boards, max_pages=max_pages)
     with_cards = cards.select("crawl_id", "seq").distinct().withColumn("good", F.lit(True))
     page_list = pages.select("site", "crawl_id", "seq").distinct()
     flagged = page_list.join(with_cards, ["crawl_id", "seq"], "left").select(
@@ -113,7 +127,7 @@ def vacancy_table(spark: SparkSession, root: str, boards=None, max_pages: int =
 
 
 def _board_cards(spark: SparkSession, root: str, site: str) -> DataFrame:
-    cards = all_cards(spark, root, (site,))
+    cards = all_cards(spark, root, BOARDS).filter(F.col("site") == site)
     return cleaned_cards(spark, root, cards.filter("has_anchor"))
 
 
