@@ -1,14 +1,18 @@
 """Intermediate results shared by several jobs of one session.
 
 Several jobs start from the same expensive intermediate (the shop link
-graph, the pages a crawl reached).  The first job to need one computes it
-and checkpoints it reliably in the session's checkpoint folder; later jobs
-of the same session read the checkpoint instead of parsing the pages again.
-A checkpoint survives the loss of the executors that computed it.
+graph, the pages a crawl reached, the records parsed from pages).  The first
+job to need one computes it once and writes it as a Parquet table below the
+session's checkpoint folder (a folder every executor can reach); later jobs
+and later branches of the same job read that table instead of parsing pages
+again.  The written table cuts lineage, survives the loss of the executors
+that computed it, and is read with column pruning and filter pushdown.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pagelake import session
@@ -16,18 +20,25 @@ from pagelake import session
 _SHARED: dict[tuple, DataFrame] = {}
 
 
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """``df`` computed once, written below the checkpoint folder and read back."""
+    spark = df.sparkSession
+    folder = f"{session.checkpoint_dir(spark).rstrip('/')}/pagelake-shared/{name}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 def shared(spark: SparkSession, key: tuple, build) -> DataFrame:
-    """The checkpointed result of ``build()`` for ``key`` in this session.
+    """The materialised result of ``build()`` for ``key`` in this session.
 
     Keys holding anything but plain values (such as a table mapping with
-    DataFrames, as streaming jobs pass) are built and checkpointed afresh
+    DataFrames, as streaming jobs pass) are built and materialised afresh
     each time.
     """
+    name = str(key[0])
     if not all(k is None or isinstance(k, (str, int, tuple)) for k in key):
-        session.checkpoint_dir(spark)
-        return build().checkpoint(eager=True)
+        return materialize(build(), name)
     full_key = (spark.sparkContext.applicationId,) + key
     if full_key not in _SHARED:
-        session.checkpoint_dir(spark)
-        _SHARED[full_key] = build().checkpoint(eager=True)
+        _SHARED[full_key] = materialize(build(), name)
     return _SHARED[full_key]
