@@ -90,63 +90,71 @@ class StoredTable:
 class Collections:
     """Stored tables split by the value of column ``by``, written in batches.
 
-    ``replace(df, names)`` writes all rows of one batch in a single job,
-    partitioned by ``by``, then records which names the batch replaced.  A
-    name's current rows are its partition of the newest committed batch that
-    replaced it, so every named collection is replaced, also when the batch
-    holds no row for it, and collections not named keep their earlier rows.
+    ``replace(df, names)`` writes all rows of one batch in a single job under
+    ``rows/pagelake_batch=<batch>/<by>=<name>``, and the names it replaces (a list, or a
+    one-column DataFrame for batches naming very many) under
+    ``replaced/pagelake_batch=<batch>``; a marker file commits the batch.  A name's current
+    rows are its rows of the newest committed batch that replaced it, so every
+    named collection is replaced, also when the batch holds no row for it, and
+    collections not named keep their earlier rows.  Which batch is current
+    per name is a grouped maximum and a semi-join, so no name list ever
+    passes through the driver.
     """
 
-    MANIFEST = "_REPLACED"
+    COMMITS = "_commits"
+    BATCH = "pagelake_batch"
 
     def __init__(self, spark: SparkSession, parent: str, by: str):
         self.spark = spark
         self.parent = parent.rstrip("/")
         self.by = by
 
-    def replace(self, df: DataFrame, names: list[str]) -> str:
-        batch = f"{self.parent}/{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").partitionBy(self.by).parquet(batch)
-        _write_text(self.spark, f"{batch}/_schema.json", df.schema.json())
-        _write_text(self.spark, f"{batch}/{self.MANIFEST}", "\n".join(sorted(set(names))))
-        return batch
-
-    def _batches(self) -> list[tuple[str, set[str]]]:
-        out = []
-        for n in list_dirs(self.spark, self.parent):
-            path = f"{self.parent}/{n}"
-            if n.startswith(VERSION_PREFIX) and exists(self.spark, f"{path}/{self.MANIFEST}"):
-                out.append((path, set(_read_text(self.spark, f"{path}/{self.MANIFEST}").splitlines())))
-        return out
-
-    def read(self, names: list[str] | None = None) -> DataFrame:
+    def replace(self, df: DataFrame, names) -> str:
+        from pyspark.sql import functions as F
+
+        stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").partitionBy(self.by).parquet(f"{self.parent}/rows/{self.BATCH}={stamp}")
+        if isinstance(names, DataFrame):
+            named = names.select(F.col(self.by).cast("string").alias(self.by)).distinct()
+        else:
+            named = self.spark.createDataFrame([(str(n),) for n in sorted(set(names))], f"`{self.by}` string")
+        named.write.mode("errorifexists").parquet(f"{self.parent}/replaced/{self.BATCH}={stamp}")
+        _write_text(self.spark, f"{self.parent}/{self.COMMITS}/{stamp}.json", df.schema.json())
+        return f"{self.parent}/rows/{self.BATCH}={stamp}"
+
+    def _committed(self) -> list[str]:
+        fs, p = _fs(self.spark, f"{self.parent}/{self.COMMITS}")
+        if not fs.exists(p):
+            return []
+        return sorted(s.getPath().getName()[: -len(".json")] for s in fs.listStatus(p)
+                      if s.getPath().getName().endswith(".json"))
+
+    def read(self, names=None) -> DataFrame:
         """Current rows of the named collections (all known names by default)."""
         from pyspark.sql import functions as F
-        from pyspark.sql.types import StructType
+        from pyspark.sql.types import StringType, StructField, StructType
 
-        batches = self._batches()
-        if not batches:
+        stamps = self._committed()
+        if not stamps:
             raise FileNotFoundError(f"no committed batch in {self.parent}")
-        latest: dict[str, str] = {}
-        for path, replaced in batches:
-            for name in replaced:
-                latest[name] = path
-        wanted = sorted(latest) if names is None else [n for n in names if n in latest]
-        by_batch: dict[str, list[str]] = {}
-        for name in wanted:
-            by_batch.setdefault(latest[name], []).append(name)
-        frames = []
-        for path, members in sorted(by_batch.items()):
-            schema = StructType.fromJson(json.loads(_read_text(self.spark, f"{path}/_schema.json")))
-            frames.append(self.spark.read.schema(schema).parquet(path).filter(F.col(self.by).isin(members)))
-        if not frames:
-            path = batches[-1][0]
-            schema = StructType.fromJson(json.loads(_read_text(self.spark, f"{path}/_schema.json")))
-            return self.spark.createDataFrame([], schema)
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        schema = StructType.fromJson(json.loads(_read_text(self.spark, f"{self.parent}/{self.COMMITS}/{stamps[-1]}.json")))
+        by_type = next((f.dataType for f in schema.fields if f.name == self.by), StringType())
+        replaced_schema = StructType([StructField(self.by, StringType()), StructField(self.BATCH, StringType())])
+        replaced = self.spark.read.schema(replaced_schema).option("basePath", f"{self.parent}/replaced").parquet(
+            *[f"{self.parent}/replaced/{self.BATCH}={s}" for s in stamps]
+        )
+        current = replaced.groupBy(self.by).agg(F.max(self.BATCH).alias(self.BATCH))
+        if names is not None:
+            wanted = names if isinstance(names, DataFrame) else self.spark.createDataFrame(
+                [(str(n),) for n in sorted(set(names))], f"`{self.by}` string")
+            current = current.join(wanted.select(F.col(self.by).cast("string").alias(self.by)), self.by, "left_semi")
+        row_fields = [f for f in schema.fields if f.name != self.by]
+        row_schema = StructType(row_fields + [StructField(self.by, StringType()), StructField(self.BATCH, StringType())])
+        committed_rows = [f"{self.parent}/rows/{self.BATCH}={s}" for s in stamps if exists(self.spark, f"{self.parent}/rows/{self.BATCH}={s}")]
+        rows = self.spark.read.schema(row_schema).option("basePath", f"{self.parent}/rows").parquet(*committed_rows)
+        rows = rows.join(current, [self.by, self.BATCH], "left_semi")
+        return rows.select(*[F.col(f.name).cast(by_type).alias(f.name) if f.name == self.by else F.col(f.name)
+                             for f in schema.fields])
 
 
 class BatchLog:
@@ -167,10 +175,10 @@ class BatchLog:
     def committed(self, batch_id: int) -> bool:
         return self._table(batch_id).current() is not None
 
-    def write(self, batch_id: int, df: DataFrame) -> bool:
+    def write(self, batch_id: int, df: DataFrame, partition_by: list[str] | None = None) -> bool:
         if self.committed(batch_id):
             return False
-        self._table(batch_id).replace(df)
+        self._table(batch_id).replace(df, partition_by)
         return True
 
     def versions(self) -> list[str]:
