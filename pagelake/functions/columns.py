@@ -23,7 +23,7 @@ LINK_ID_PATTERN = r"([1-9][0-9]{4,})"
 SUPERJOB_ID_OFFSET = 10**15
 
 # A story byline: agency text, whitespace, then a time such as 9:07.
-BYLINE_PATTERN = r"(?U)(.+)\s+(\d+:\d+)"
+BYLINE_PATTERN = r"(?dU)(.+)\s+(\d+:\d+)"
 
 # Host of an absolute link: word characters and dots between the scheme and
 # the first slash.

@@ -19,10 +19,13 @@ from pyspark.sql import functions as F
 from pagelake import session
 
 
-def reachable(starts: DataFrame, edges: DataFrame) -> DataFrame:
+def reachable(starts: DataFrame, edges: DataFrame, visit_key=None) -> DataFrame:
     """All (crawl_id, url, depth) reachable from ``starts`` (crawl_id, url) over ``edges``.
 
     ``edges`` has (crawl_id, src, dst); depth is the fewest steps from the start.
+    A reached url leaves by the edges whose src equals ``visit_key(url)``
+    (the url itself by default), so urls that differ only in a part the key
+    drops (such as a fragment) are distinct results visiting the same page.
     """
     spark = starts.sparkSession
     session.checkpoint_dir(spark)
@@ -37,8 +40,9 @@ def reachable(starts: DataFrame, edges: DataFrame) -> DataFrame:
         depth += 1
         if depth > limit:
             raise RuntimeError("reachability did not converge within the round limit")
+        key = F.col("url") if visit_key is None else visit_key(F.col("url"))
         step = (
-            frontier.select("crawl_id", F.col("url").alias("src"))
+            frontier.select("crawl_id", key.alias("src"))
             .join(edges, ["crawl_id", "src"])
             .select("crawl_id", F.col("dst").alias("url"))
             .distinct()

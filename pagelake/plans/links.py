@@ -72,16 +72,17 @@ def _reachable(spark: SparkSession, root: str, shops=SHOPS) -> DataFrame:
 
 def _search_reachable(spark: SparkSession, root: str, shops) -> DataFrame:
     runs = S.crawl_runs(spark, root).filter(F.col("site").isin(list(shops)) & F.col("start_url").isNotNull())
-    starts = runs.select("crawl_id", C.drop_fragment("start_url").alias("url"))
+    starts = runs.select("crawl_id", F.col("start_url").alias("url"))
     nexts = _edges(spark, root, shops).filter((F.col("kind") == "next") & F.col("allowed")).select(
-        "crawl_id", C.drop_fragment("src").alias("src"), C.drop_fragment("dst").alias("dst")
+        "crawl_id", C.drop_fragment("src").alias("src"), "dst"
     )
-    reached = graph.reachable(starts, nexts)
+    reached = graph.reachable(starts, nexts, visit_key=C.drop_fragment)
     captured = (
         S.scan_captures(spark, root, shops, "listing").filter(F.col("status") == 200)
-        .select("crawl_id", "url").distinct().withColumn("captured", F.lit(True))
+        .select("crawl_id", F.col("url").alias("_visit")).distinct().withColumn("captured", F.lit(True))
     )
-    return reached.join(captured, ["crawl_id", "url"], "left").select(
+    reached = reached.withColumn("_visit", C.drop_fragment("url"))
+    return reached.join(captured, ["crawl_id", "_visit"], "left").select(
         "crawl_id", "url", F.col("depth").cast("int").alias("depth"),
         F.coalesce("captured", F.lit(False)).alias("captured"),
     )
@@ -96,9 +97,11 @@ def listing_chain_depth(spark: SparkSession, root: str) -> DataFrame:
     """Reachable listing pages numbered along the chain, with cycle flag and chain length."""
     reached = _reachable(spark, root)
     nexts = _edges(spark, root).filter((F.col("kind") == "next") & F.col("allowed")).select(
-        "crawl_id", C.drop_fragment("src").alias("src"), C.drop_fragment("dst").alias("dst")
+        "crawl_id", C.drop_fragment("src").alias("src"), "dst"
+    )
+    src = reached.filter("captured").select(
+        "crawl_id", C.drop_fragment("url").alias("src"), F.col("depth").alias("src_depth")
     )
-    src = reached.select("crawl_id", F.col("url").alias("src"), F.col("depth").alias("src_depth"))
     dst = reached.select("crawl_id", F.col("url").alias("dst"), F.col("depth").alias("dst_depth"))
     back = (
         nexts.join(src, ["crawl_id", "src"]).join(dst, ["crawl_id", "dst"])
@@ -114,7 +117,7 @@ def listing_chain_depth(spark: SparkSession, root: str) -> DataFrame:
 
 def detail_links(spark: SparkSession, root: str, shops=SHOPS) -> DataFrame:
     """Distinct canonical detail links per crawl found on reachable, captured listing pages."""
-    pages = _reachable(spark, root, shops).filter("captured").select("crawl_id", F.col("url").alias("src"))
+    pages = _reachable(spark, root, shops).filter("captured").select("crawl_id", C.drop_fragment("url").alias("src"))
     edges = _detail_edges(spark, root, shops).join(pages, ["crawl_id", "src"], "left_semi")
     return edges.select("site", "crawl_id", F.col("canonical").alias("url")).distinct()
 
@@ -123,6 +126,17 @@ def detail_captures(spark: SparkSession, root: str, shops=SHOPS) -> DataFrame:
     return S.scan_captures(spark, root, shops, "detail")
 
 
+def _detail_attempts(spark: SparkSession, root: str, shops=SHOPS) -> DataFrame:
+    """Per (crawl, url): distinct detail captures and whether any succeeded.
+
+    Only the capture key and a success flag leave the scan; page bodies are
+    never shuffled.
+    """
+    ok = (F.col("status") == 200) & F.col("body").isNotNull()
+    keys = detail_captures(spark, root, shops).select("crawl_id", "url", "fetched_at", ok.alias("ok")).distinct()
+    return keys.groupBy("crawl_id", "url").agg(F.count(F.lit(1)).alias("captures"), F.bool_or("ok").alias("ok"))
+
+
 def followed_details(spark: SparkSession, root: str, shops=SHOPS) -> DataFrame:
     """Detail links of reachable pages with their latest successful capture and the crawl's search."""
     links = detail_links(spark, root, shops)
@@ -137,12 +151,7 @@ def followed_details(spark: SparkSession, root: str, shops=SHOPS) -> DataFrame:
 def missing_detail_pages(spark: SparkSession, root: str) -> DataFrame:
     """Reached detail links without a successful capture: never fetched or failed."""
     links = detail_links(spark, root)
-    caps = detail_captures(spark, root).dropDuplicates(["crawl_id", "fetched_at", "url"]).groupBy(
-        "crawl_id", "url"
-    ).agg(
-        F.count(F.lit(1)).alias("attempts"),
-        F.bool_or((F.col("status") == 200) & F.col("body").isNotNull()).alias("ok"),
-    )
+    caps = _detail_attempts(spark, root).withColumnRenamed("captures", "attempts")
     joined = links.join(caps, ["crawl_id", "url"], "left").filter(~F.coalesce("ok", F.lit(False)))
     return joined.select(
         "crawl_id", "url",
@@ -154,12 +163,7 @@ def missing_detail_pages(spark: SparkSession, root: str) -> DataFrame:
 def orphan_detail_pages(spark: SparkSession, root: str) -> DataFrame:
     """Captured detail pages that no reachable listing of their crawl links to."""
     links = detail_links(spark, root)
-    caps = detail_captures(spark, root).dropDuplicates(["crawl_id", "fetched_at", "url"]).groupBy(
-        "crawl_id", "url"
-    ).agg(
-        F.count(F.lit(1)).alias("captures"),
-        F.bool_or((F.col("status") == 200) & F.col("body").isNotNull()).alias("ok"),
-    )
+    caps = _detail_attempts(spark, root)
     return caps.join(links.select("crawl_id", "url"), ["crawl_id", "url"], "left_anti").select(
         "crawl_id", "url", "captures", "ok"
     )
