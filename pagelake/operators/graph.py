@@ -4,19 +4,20 @@ A crawl follows ``next`` links from its start URL; on captured pages this is
 reachability from the start over the crawl's edge table.  The search runs
 for all crawls at once, one round per link step: the frontier joins the
 edges, new (crawl, url) pairs are kept by an anti-join against those already
-reached, and each round's new pages are checkpointed (reliably, in the session's
-checkpoint folder), so the reached set is a union of checkpoints and lineage
-stays one round deep.  Cycles end the search
-naturally because reached pages are never added twice.  A round limit equal
-to the number of distinct edge sources plus one guards against mistakes.
+reached, and each round's new pages are written as a table in the session's
+checkpoint folder (counted while they are written, so a round is one job).
+The reached set is a union of those tables and lineage stays one round deep.
+Cycles end the search naturally because reached pages are never added twice.
+A round limit equal to the number of distinct edge sources plus one guards
+against mistakes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from pagelake import session
+from pagelake.plans.shared import materialize
 
 
 def reachable(starts: DataFrame, edges: DataFrame, visit_key=None) -> DataFrame:
@@ -27,13 +28,11 @@ def reachable(starts: DataFrame, edges: DataFrame, visit_key=None) -> DataFrame:
     (the url itself by default), so urls that differ only in a part the key
     drops (such as a fragment) are distinct results visiting the same page.
     """
-    spark = starts.sparkSession
-    session.checkpoint_dir(spark)
-    edges = edges.select("crawl_id", "src", "dst").filter(F.col("dst").isNotNull()).distinct()
-    edges = edges.checkpoint(eager=True)
+    edges = materialize(
+        edges.select("crawl_id", "src", "dst").filter(F.col("dst").isNotNull()).distinct(), "edges"
+    )
     limit = edges.select("crawl_id", "src").distinct().count() + 1
-    frontier = starts.select("crawl_id", "url").distinct().withColumn("depth", F.lit(0))
-    reached = frontier.checkpoint(eager=True)
+    reached = materialize(starts.select("crawl_id", "url").distinct().withColumn("depth", F.lit(0)), "reached")
     frontier = reached
     depth = 0
     while True:
@@ -47,11 +46,12 @@ def reachable(starts: DataFrame, edges: DataFrame, visit_key=None) -> DataFrame:
             .select("crawl_id", F.col("dst").alias("url"))
             .distinct()
         )
+        found = Observation(f"round-{depth}")
         new = step.join(reached.select("crawl_id", "url"), ["crawl_id", "url"], "left_anti").withColumn(
             "depth", F.lit(depth)
         )
-        new = new.checkpoint(eager=True)
-        if new.isEmpty():
+        new = materialize(new.observe(found, F.count(F.lit(1)).alias("n")), "reached")
+        if found.get["n"] == 0:
             break
         reached = reached.unionByName(new)
         frontier = new
