@@ -181,15 +181,18 @@ class BatchLog:
         self._table(batch_id).replace(df, partition_by)
         return True
 
-    def versions(self) -> list[str]:
+    def versions(self, before: int | None = None) -> list[str]:
         names = [n for n in list_dirs(self.spark, self.path) if n.startswith("batch=")]
+        if before is not None:
+            names = [n for n in names if int(n[len("batch="):]) < before]
         current = [StoredTable(self.spark, f"{self.path}/{n}").current() for n in names]
         return [c for c in current if c is not None]
 
-    def read(self, schema=None) -> DataFrame:
+    def read(self, schema=None, before: int | None = None) -> DataFrame:
+        """Union of committed batches (only those with an id below ``before`` if given)."""
         from pyspark.sql.types import StructType
 
-        paths = self.versions()
+        paths = self.versions(before)
         if schema is None:
             if not paths:
                 raise FileNotFoundError(f"no committed batch in {self.path}")

@@ -112,3 +112,23 @@ def test_reachability_fixture(spark):
         [("c", "p1", "p2"), ("c", "p2", "p1"), ("c", "p3", "p4")], "crawl_id string, src string, dst string"
     )
     assert sorted(r.url for r in graph.reachable(starts, edges).collect()) == ["p1", "p2"]
+
+
+def test_copies_of_a_hot_capture_are_numbered_once_each(spark, monkeypatch, small_tables):
+    from pagelake.plans import captures
+
+    monkeypatch.setattr(captures, "COPY_CHUNK", 4)
+    caps = spark.read.parquet(f"{small_tables}/captures.parquet")
+    one = caps.limit(1)
+    hot = one
+    for _ in range(24):
+        hot = hot.unionByName(one)
+    rows = captures.validated_captures(spark, {"captures": caps.unionByName(hot), "crawl_runs": f"{small_tables}/crawl_runs.parquet",
+                                                "sites": f"{small_tables}/sites.parquet"})
+    key = one.select("crawl_id", "fetched_at", "url").first()
+    mine = rows.filter((F.col("crawl_id") == key[0]) & (F.col("fetched_at") == key[1]) & (F.col("url") == key[2]))
+    occurrences = sorted(r.occurrence for r in mine.collect())
+    copies = caps.filter((F.col("crawl_id") == key[0]) & (F.col("fetched_at") == key[1]) & (F.col("url") == key[2])).count()
+    assert occurrences == list(range(1, copies + 26))
+    assert mine.filter("occurrence > 1").filter(F.col("reason") != "duplicate").count() == 0
+    assert rows.count() == caps.count() + 25
