@@ -190,7 +190,7 @@ def vacancy_full_load(spark: SparkSession, root: str, store: str | None = None)
 
 def new_vacancies(spark: SparkSession, root: str) -> DataFrame:
     """Incoming rows (two pages per crawl) whose id the vacancy store does not hold."""
-    stored = S.vacancy_store(spark, root).select("id")
+    stored = S.vacancy_store(spark, root).select("id").distinct()
     rows = incoming(spark, root, 2).select(*TABLE_COLUMNS[:6], "id", *TABLE_COLUMNS[6:])
     return rows.join(stored, "id", "left_anti").select(*TABLE_COLUMNS[:6], "id", *TABLE_COLUMNS[6:])
 
@@ -229,7 +229,7 @@ def incremental_load(spark: SparkSession, root: str, store: str | None = None, m
     load_id = uuid.uuid4().hex
     found_obs, added_obs = Observation("found"), Observation("added")
     batch = incoming(spark, root, max_pages).observe(found_obs, F.count(F.lit(1)).alias("n"))
-    stored_ids = target.read().select("id")
+    stored_ids = target.read().select("id").distinct()
     new = first_sightings(batch, S.crawl_runs(spark, root)).join(stored_ids, "id", "left_anti")
     new = new.select(*STORE_COLUMNS).withColumn("load_id", F.lit(load_id))
     target.append(new.observe(added_obs, F.count(F.lit(1)).alias("n")))

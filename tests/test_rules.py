@@ -132,3 +132,13 @@ def test_copies_of_a_hot_capture_are_numbered_once_each(spark, monkeypatch, smal
     assert occurrences == list(range(1, copies + 26))
     assert mine.filter("occurrence > 1").filter(F.col("reason") != "duplicate").count() == 0
     assert rows.count() == caps.count() + 25
+
+
+def test_running_sum_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(snapshots, "RUNNING_BLOCK", 3)
+    rnd = random.Random(11)
+    rows = [(c, s, rnd.randrange(5)) for c in ("a", "b") for s in rnd.sample(range(40), 17)]
+    df = spark.createDataFrame(rows, "crawl_id string, seq int, v long")
+    got = {(r.crawl_id, r.seq): r.total for r in snapshots.running_sum(df, ["crawl_id"], "seq", "v", "total").collect()}
+    for c, s, _ in rows:
+        assert got[(c, s)] == sum(v for c2, s2, v in rows if c2 == c and s2 <= s)
