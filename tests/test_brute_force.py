@@ -191,3 +191,67 @@ def test_bestsellers_equal_click_walk(spark, data_dir, out_dir):
                     best[link] = (order, (link, info, crawl_id, c["seq"], pos))
     got = mail.bestsellers_load(spark, root, store=out_dir + "/hits").collect()
     assert sorted(tuple(r) for r in got) == sorted(v for _, v in best.values())
+
+
+def _canonical(url):
+    from urllib.parse import urlsplit
+
+    url = url.split("#", 1)[0]
+    base, _, query = url.partition("?")
+    parts = urlsplit(base)
+    authority = f"{parts.scheme}://{parts.netloc}".lower() if parts.scheme else ""
+    rest = base[len(authority):] if authority else base
+    out = authority + rest
+    return out + "?" + "&".join(sorted(query.split("&"))) if query else out
+
+
+def test_books_crawl_equals_crawler_walk(spark, data_dir, out_dir):
+    from collections import deque
+    from urllib.parse import urlsplit
+
+    from pagelake.operators import shops
+    from pagelake.plans import books
+
+    root = os.path.join(data_dir, "odd")
+    sites = {r["site"]: r for r in pq.read_table(os.path.join(root, "sites.parquet")).to_pylist()}
+    runs = [r for r in pq.read_table(os.path.join(root, "crawl_runs.parquet")).to_pylist()
+            if r["site"] in books.BOOK_SHOPS and r["start_url"] is not None]
+    expected = []
+    for shop in books.BOOK_SHOPS:
+        listings = [c for c in _distinct_captures(root, shop, "listing") if c["status"] == 200 and c["body"] is not None]
+        details = [c for c in _distinct_captures(root, shop, "detail") if c["status"] == 200 and c["body"] is not None]
+        domain = sites[shop]["domain"]
+
+        def allowed(url):
+            host = (urlsplit(url).hostname or "").lower()
+            return host == domain or host.endswith("." + domain)
+
+        for run in (r for r in runs if r["site"] == shop):
+            crawl = run["crawl_id"]
+            reached, queue, links = {run["start_url"]}, deque([run["start_url"]]), set()
+            while queue:
+                page = queue.popleft().split("#", 1)[0]
+                for cap in (c for c in listings if c["crawl_id"] == crawl and c["url"] == page):
+                    for kind, _, dst, _ in shops.any_listing_links(cap["body"], cap["url"], shop):
+                        if dst is None or not allowed(dst):
+                            continue
+                        if kind == "next" and dst not in reached:
+                            reached.add(dst)
+                            queue.append(dst)
+                        elif kind == "detail":
+                            links.add(_canonical(dst))
+            for link in links:
+                caps = [c for c in details if c["crawl_id"] == crawl and c["url"] == link]
+                if not caps:
+                    continue
+                latest = max(caps, key=lambda c: c["fetched_at"])
+                title, authors, price, discount, rate = books.BOOK_SHOPS[shop](latest["body"], link)[0]
+                if price is None:
+                    price, discount = discount, None
+                digits = [None if v is None else "".join(ch for ch in v if "0" <= ch <= "9") for v in (price, discount)]
+                expected.append((shop, crawl, link, title, tuple(authors), *digits, rate))
+    got = books.books_crawl(spark, root, store=out_dir + "/books").collect()
+    rows = sorted(((r.shop, r.crawl_id, r.link, r.title, tuple(r.authors), r.price, r.discount_price, r.rate)
+                   for r in got), key=repr)
+    assert rows == sorted(expected, key=repr)
+    assert len(rows) > 0
