@@ -25,7 +25,13 @@ SHOPS = ("books_a", "books_b", "diyshop")
 
 
 def _edges(spark: SparkSession, root: str, shops=SHOPS) -> DataFrame:
-    return shared(spark, ("shop_edges", root, tuple(shops)), lambda: _extract_edges(spark, root, shops))
+    """Link edges of the shops' listing pages.
+
+    The edges of all shops are extracted once per session and shared by
+    every link job; a job about some shops filters them by site.
+    """
+    edges = shared(spark, ("shop_edges", root), lambda: _extract_edges(spark, root, SHOPS))
+    return edges if tuple(shops) == SHOPS else edges.filter(F.col("site").isin(list(shops)))
 
 
 def _extract_edges(spark: SparkSession, root: str, shops) -> DataFrame:
@@ -67,7 +73,12 @@ def canonical_links(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _reachable(spark: SparkSession, root: str, shops=SHOPS) -> DataFrame:
-    return shared(spark, ("reachable", root, tuple(shops)), lambda: _search_reachable(spark, root, shops))
+    """Reachable listing pages; one search for all shops per session, filtered by site on request."""
+    reached = shared(spark, ("reachable", root), lambda: _search_reachable(spark, root, SHOPS))
+    if tuple(shops) == SHOPS:
+        return reached
+    crawls = S.crawl_runs(spark, root).filter(F.col("site").isin(list(shops))).select("crawl_id")
+    return reached.join(crawls, "crawl_id", "left_semi")
 
 
 def _search_reachable(spark: SparkSession, root: str, shops) -> DataFrame:
