@@ -16,7 +16,7 @@ from pagelake.functions import dom
 LINK_FIELDS = "kind string, idx int, dst string, host string"
 BOOK_FIELDS = "title string, authors array<string>, price string, discount_price string, rate string"
 PRODUCT_FIELDS = (
-    "title string, photo_srcs array<string>, price_text string, "
+    "h1_texts array<string>, photo_srcs array<string>, price_text string, "
     "attributes array<struct<term:string,value:string>>"
 )
 
@@ -138,11 +138,7 @@ def book_b(body: str, url: str) -> list[tuple]:
 
 def product(body: str, url: str) -> list[tuple]:
     root = dom.parse(body)
-    title = None
-    for h1 in dom.find_all(root, dom.is_tag("h1")):
-        title = next((t for t in dom.text_nodes(h1) if t != ""), None)
-        if title is not None:
-            break
+    h1_texts = [t for h1 in dom.find_all(root, dom.is_tag("h1")) for t in dom.text_nodes(h1)]
     photos = []
     for carousel in dom.find_all(root, dom.is_tag("uc-pdp-media-carousel")):
         photos.extend(
@@ -165,4 +161,4 @@ def product(body: str, url: str) -> list[tuple]:
             value = dom.own_text(dd) if dd is not None else None
             if term is not None and value is not None:
                 attributes.append({"term": term, "value": value})
-    return [(title, photos, price_text, attributes)]
+    return [(h1_texts, photos, price_text, attributes)]

@@ -144,3 +144,20 @@ def test_canonical_url(spark):
     )
     got = [r[0] for r in df.select(C.canonical_url("a")).collect()]
     assert got == ["https://shop.example.com/Item?a=1&b=2", "https://shop.example.com/item", "/rel"]
+
+
+def test_field_processors_and_stages(spark):
+    from pagelake.functions.fields import apply_stages, field
+
+    df = spark.createDataFrame([(["", None, "//a_82.jpg", "/b.jpg"],)], "c array<string>")
+    row = df.select(
+        field("c", C.photo_url).alias("all"),
+        field("c", reduce=C.take_first).alias("first"),
+        field("c", lambda v: F.when(v.startswith("/"), v), C.photo_url, reduce=C.take_first).alias("chain"),
+    ).first()
+    assert row["all"] == ["", "http://a_1200.jpg", "/b.jpg"]
+    assert row["first"] == "//a_82.jpg"
+    assert row["chain"] == "http://a_1200.jpg"
+    staged = apply_stages(spark.range(1), {300: lambda d: d.withColumn("b", F.col("a") * 2),
+                                           200: lambda d: d.withColumn("a", F.col("id") + 1)})
+    assert staged.first()["b"] == 2

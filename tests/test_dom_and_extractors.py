@@ -117,8 +117,8 @@ def test_product_page():
         '<dd class="def-list__definition">\n  белый\n</dd></div>'
         '<div class="def-list__group"><dt class="def-list__term">Вес</dt></div></dl>'
     )
-    title, photos, price, attributes = shops.product(page, "https://diy.example/p/1")[0]
-    assert title == "  "
+    h1_texts, photos, price, attributes = shops.product(page, "https://diy.example/p/1")[0]
+    assert h1_texts == ["  ", "Плитка "]
     assert photos == ["//img.example.com/a_82.jpg", "//img.example.com/b_82.jpg"]
     assert price == "1299.50"
     assert attributes == [{"term": "Цвет", "value": "\n  белый\n"}]
