@@ -142,3 +142,30 @@ def test_running_sum_across_blocks(spark, monkeypatch):
     got = {(r.crawl_id, r.seq): r.total for r in snapshots.running_sum(df, ["crawl_id"], "seq", "v", "total").collect()}
     for c, s, _ in rows:
         assert got[(c, s)] == sum(v for c2, s2, v in rows if c2 == c and s2 <= s)
+
+
+def test_reachability_on_long_chains_matches_bfs(spark):
+    rnd = random.Random(5)
+    edges, starts = [], []
+    for c in range(12):
+        crawl = f"k{c}"
+        n = rnd.randint(1, 70) if c not in (7, 9) else 4
+        starts.append((crawl, "p0"))
+        edges += [(crawl, f"p{i}", f"p{i + 1}") for i in range(n)]
+        if c % 3 == 0:
+            edges.append((crawl, f"p{n}", "p0"))
+        if c % 4 == 1:
+            edges += [(crawl, "q0", "q1"), (crawl, "q1", "q2"), (crawl, "q2", "q0")]
+        if c % 5 == 2:
+            edges += [(crawl, "o0", "o1"), (crawl, "o1", "o2")]
+        if c == 7:
+            edges.append((crawl, "p3", "p1"))
+        if c == 9:
+            edges.append((crawl, "p2", "x#frag"))
+    sdf = spark.createDataFrame(starts, "crawl_id string, url string")
+    edf = spark.createDataFrame(edges, "crawl_id string, src string, dst string")
+    drop = lambda c: F.regexp_replace(c, "#.*$", "")
+    got = {(r.crawl_id, r.url): r.depth for r in graph.reachable(sdf, edf, visit_key=drop).collect()}
+    assert got == brute_reach(starts, edges)
+    chains = {r.crawl_id for r in graph.chain_crawls(sdf, edf, drop).collect()}
+    assert "k7" not in chains and "k9" not in chains and "k0" in chains and "k1" in chains
