@@ -196,14 +196,26 @@ def new_vacancies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def seed_store(spark: SparkSession, root: str, store: str | None) -> StoredTable:
-    """The vacancy store to load into: ``store`` if it holds a table, else a copy of vacancy_store."""
+    """The vacancy store to load into: ``store`` if it holds a table, else one starting from vacancy_store.
+
+    A new store links to the vacancy_store table instead of copying it, so
+    loads append only their new rows and never rewrite stored ones.
+    """
     target = StoredTable(spark, store or session.new_output_dir(spark, "vacancy-store"))
     if target.current() is None:
-        seed = S.vacancy_store(spark, root).select(*STORE_COLUMNS).withColumn("load_id", F.lit("seed"))
-        target.replace(seed)
+        stored = S.vacancy_store(spark, root).select(*STORE_COLUMNS).withColumn("load_id", F.lit(None).cast("string"))
+        base = S.table_path(root, "vacancy_store") if not _is_frame(root, "vacancy_store") else None
+        if base is not None:
+            target.link(base, stored.schema)
+        else:
+            target.replace(stored)
     return target
 
 
+def _is_frame(root, name: str) -> bool:
+    return isinstance(root, dict) and isinstance(root.get(name), DataFrame)
+
+
 def first_sightings(batch: DataFrame, runs: DataFrame) -> DataFrame:
     """One row per id: its first sighting by board, crawl start, crawl, page and position.
 
@@ -246,7 +258,7 @@ def incremental_load(spark: SparkSession, root: str, store: str | None = None, m
 def vacancy_incremental_load(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """The whole store after appending unseen ids, with is_new for appended rows."""
     target, load_id, _ = incremental_load(spark, root, store)
-    return target.read().select(*STORE_COLUMNS, (F.col("load_id") == load_id).alias("is_new"))
+    return target.read().select(*STORE_COLUMNS, F.col("load_id").eqNullSafe(F.lit(load_id)).alias("is_new"))
 
 
 def vacancy_load_report(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:

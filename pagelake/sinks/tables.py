@@ -44,6 +44,8 @@ def exists(spark: SparkSession, path: str) -> bool:
 class StoredTable:
     """A replaceable, appendable Parquet table at ``path``."""
 
+    BASE = "_BASE"
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -67,6 +69,20 @@ class StoredTable:
         _write_text(self.spark, f"{target}/_schema.json", df.schema.json())
         return target
 
+    def link(self, base: str, schema) -> str:
+        """Make the table's new current version the rows of the Parquet table at ``base``, without copying.
+
+        The base stays where it is and is only read; later appends add files
+        beside the link, so a load into a store that starts from an existing
+        table never rewrites that table's rows.
+        """
+        name = f"{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        target = f"{self.path}/{name}"
+        _write_text(self.spark, f"{target}/{self.BASE}", base)
+        _write_text(self.spark, f"{target}/_schema.json", schema.json())
+        _write_text(self.spark, f"{target}/_SUCCESS", "")
+        return target
+
     def append(self, df: DataFrame) -> str:
         """Add ``df``'s rows to the current version (a first append creates it)."""
         target = self.current()
@@ -76,15 +92,23 @@ class StoredTable:
         return target
 
     def read(self) -> DataFrame:
+        """Rows of the current version: its own files, after the rows of a linked base table if any."""
+        from pyspark.sql import functions as F
+        from pyspark.sql.types import StructType
+
         target = self.current()
         if target is None:
             raise FileNotFoundError(f"no committed version in {self.path}")
-        if exists(self.spark, f"{target}/_schema.json"):
-            from pyspark.sql.types import StructType
-
-            schema = StructType.fromJson(json.loads(_read_text(self.spark, f"{target}/_schema.json")))
-            return self.spark.read.schema(schema).parquet(target)
-        return self.spark.read.parquet(target)
+        if not exists(self.spark, f"{target}/_schema.json"):
+            return self.spark.read.parquet(target)
+        schema = StructType.fromJson(json.loads(_read_text(self.spark, f"{target}/_schema.json")))
+        own = self.spark.read.schema(schema).parquet(target)
+        if not exists(self.spark, f"{target}/{self.BASE}"):
+            return own
+        base = self.spark.read.parquet(_read_text(self.spark, f"{target}/{self.BASE}"))
+        filled = [F.col(f.name) if f.name in base.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                  for f in schema.fields]
+        return base.select(*filled).unionByName(own)
 
 
 class Collections:

@@ -38,3 +38,17 @@ def test_batch_log_writes_each_batch_once(spark, out_dir):
     assert not log.write(0, df)
     assert log.write(1, df.limit(1))
     assert sorted(r.id for r in log.read().collect()) == [1, 1, 2]
+
+
+def test_linked_base_is_read_not_copied(spark, out_dir):
+    base = out_dir + "/base"
+    spark.createDataFrame([(1, "a"), (1, "a")], "id long, v string").write.parquet(base)
+    table = StoredTable(spark, out_dir + "/store")
+    schema = spark.createDataFrame([], "id long, v string, load_id string").schema
+    version = table.link(base, schema)
+    assert sorted(tuple(r) for r in table.read().collect()) == [(1, "a", None), (1, "a", None)]
+    table.append(spark.createDataFrame([(2, "b", "x")], "id long, v string, load_id string"))
+    assert sorted(r.id for r in table.read().collect()) == [1, 1, 2]
+    assert table.current() == version
+    table.replace(spark.createDataFrame([(3, "c", "y")], "id long, v string, load_id string"))
+    assert [r.id for r in table.read().collect()] == [3]
