@@ -16,8 +16,11 @@ raw text, so a ``</p>`` inside a script does not close anything.
 
 from __future__ import annotations
 
+import re
 from html.parser import HTMLParser
 
+_NEWLINE = re.compile("\n")
+
 # Elements that never have content.
 VOID_TAGS = frozenset(
     "area base br col embed hr img input keygen link meta param source track wbr".split()
@@ -76,9 +79,7 @@ class _TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.text = text
         self.line_starts = [0]
-        for i, ch in enumerate(text):
-            if ch == "\n":
-                self.line_starts.append(i + 1)
+        self.line_starts.extend(m.end() for m in _NEWLINE.finditer(text))
         self.root = Node("#document", {}, None, 0)
         self.stack = [self.root]
 
