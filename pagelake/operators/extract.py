@@ -42,16 +42,21 @@ def page_udf(fn, fields: str, n_inputs: int = 2):
 
     def run(*series: pd.Series) -> pd.Series:
         out = []
+        # Identical inputs (copies of one capture) in a batch are parsed once.
+        done: dict[tuple, list] = {}
         for values in zip(*series):
             b = values[0]
             if b is None or (isinstance(b, float) and pd.isna(b)):
                 out.append([])
                 continue
-            try:
-                rows = fn(*values)
-            except Exception:
-                rows = []
-            out.append([r if isinstance(r, dict) else dict(zip(names, r)) for r in rows])
+            found = done.get(values)
+            if found is None:
+                try:
+                    rows = fn(*values)
+                except Exception:
+                    rows = []
+                found = done[values] = [r if isinstance(r, dict) else dict(zip(names, r)) for r in rows]
+            out.append(found)
         return pd.Series(out, dtype=object)
 
     return F.pandas_udf(run, result_type)
