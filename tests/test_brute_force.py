@@ -255,3 +255,48 @@ def test_books_crawl_equals_crawler_walk(spark, data_dir, out_dir):
                    for r in got), key=repr)
     assert rows == sorted(expected, key=repr)
     assert len(rows) > 0
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_crawl_health_equals_page_count(spark, data_dir, tables):
+    import json
+
+    from pagelake.plans import captures
+
+    root = os.path.join(data_dir, tables)
+    runs = [r for r in pq.read_table(os.path.join(root, "crawl_runs.parquet")).to_pylist()
+            if r["site"] in ("hh", "superjob", "datasets")]
+    pages = {}
+    for site, kind in (("hh", "listing"), ("superjob", "listing"), ("datasets", "api")):
+        for c in _distinct_captures(root, site, kind):
+            pages.setdefault(c["crawl_id"], {}).setdefault(c["seq"], []).append(c)
+
+    def empty(site, c):
+        if site == "datasets":
+            try:
+                return json.loads(c["body"]) == []
+            except ValueError:
+                return False
+        return len(V.BOARD_EXTRACTORS[site](c["body"], c["url"])) == 0
+
+    expected = []
+    for run in runs:
+        site, by_seq = run["site"], pages.get(run["crawl_id"], {})
+        first = 0 if site == "hh" else 1
+        status = {}
+        for seq, caps in by_seq.items():
+            good = [c for c in caps if c["status"] == 200 and c["body"] is not None]
+            status[seq] = "failed" if not good else ("empty" if any(empty(site, c) for c in good) else "ok")
+        top = max(status, default=None)
+        gaps = 0 if top is None else sum(1 for s in range(first, top + 1) if s not in status)
+        stop, s = None, first
+        while top is None or s <= top:
+            if status.get(s, "missing") != "ok":
+                stop = s
+                break
+            s += 1
+        kept = sum(1 for s in status if stop is None or s < stop)
+        expected.append((run["crawl_id"], site, len(status), sum(v == "failed" for v in status.values()),
+                         sum(v == "empty" for v in status.values()), gaps, stop, kept))
+    got = captures.crawl_health(spark, root).collect()
+    assert sorted(tuple(r) for r in got) == sorted(expected)
