@@ -205,51 +205,58 @@ def _canonical(url):
     return out + "?" + "&".join(sorted(query.split("&"))) if query else out
 
 
-def test_books_crawl_equals_crawler_walk(spark, data_dir, out_dir):
+def _followed_pages(root, shop):
+    """Per (crawl, canonical detail link) the latest good detail capture a crawler walk would follow."""
     from collections import deque
     from urllib.parse import urlsplit
 
     from pagelake.operators import shops
-    from pagelake.plans import books
 
-    root = os.path.join(data_dir, "odd")
     sites = {r["site"]: r for r in pq.read_table(os.path.join(root, "sites.parquet")).to_pylist()}
     runs = [r for r in pq.read_table(os.path.join(root, "crawl_runs.parquet")).to_pylist()
-            if r["site"] in books.BOOK_SHOPS and r["start_url"] is not None]
+            if r["site"] == shop and r["start_url"] is not None]
+    listings = [c for c in _distinct_captures(root, shop, "listing") if c["status"] == 200 and c["body"] is not None]
+    details = [c for c in _distinct_captures(root, shop, "detail") if c["status"] == 200 and c["body"] is not None]
+    domain = sites[shop]["domain"]
+
+    def allowed(url):
+        host = (urlsplit(url).hostname or "").lower()
+        return host == domain or host.endswith("." + domain)
+
+    followed = {}
+    for run in runs:
+        crawl = run["crawl_id"]
+        reached, queue, links = {run["start_url"]}, deque([run["start_url"]]), set()
+        while queue:
+            page = queue.popleft().split("#", 1)[0]
+            for cap in (c for c in listings if c["crawl_id"] == crawl and c["url"] == page):
+                for kind, _, dst, _ in shops.any_listing_links(cap["body"], cap["url"], shop):
+                    if dst is None or not allowed(dst):
+                        continue
+                    if kind == "next" and dst not in reached:
+                        reached.add(dst)
+                        queue.append(dst)
+                    elif kind == "detail":
+                        links.add(_canonical(dst))
+        for link in links:
+            caps = [c for c in details if c["crawl_id"] == crawl and c["url"] == link]
+            if caps:
+                followed[(crawl, link)] = (run, max(caps, key=lambda c: c["fetched_at"]))
+    return followed
+
+
+def test_books_crawl_equals_crawler_walk(spark, data_dir, out_dir):
+    from pagelake.plans import books
+
+    root = os.path.join(data_dir, "odd")
     expected = []
     for shop in books.BOOK_SHOPS:
-        listings = [c for c in _distinct_captures(root, shop, "listing") if c["status"] == 200 and c["body"] is not None]
-        details = [c for c in _distinct_captures(root, shop, "detail") if c["status"] == 200 and c["body"] is not None]
-        domain = sites[shop]["domain"]
-
-        def allowed(url):
-            host = (urlsplit(url).hostname or "").lower()
-            return host == domain or host.endswith("." + domain)
-
-        for run in (r for r in runs if r["site"] == shop):
-            crawl = run["crawl_id"]
-            reached, queue, links = {run["start_url"]}, deque([run["start_url"]]), set()
-            while queue:
-                page = queue.popleft().split("#", 1)[0]
-                for cap in (c for c in listings if c["crawl_id"] == crawl and c["url"] == page):
-                    for kind, _, dst, _ in shops.any_listing_links(cap["body"], cap["url"], shop):
-                        if dst is None or not allowed(dst):
-                            continue
-                        if kind == "next" and dst not in reached:
-                            reached.add(dst)
-                            queue.append(dst)
-                        elif kind == "detail":
-                            links.add(_canonical(dst))
-            for link in links:
-                caps = [c for c in details if c["crawl_id"] == crawl and c["url"] == link]
-                if not caps:
-                    continue
-                latest = max(caps, key=lambda c: c["fetched_at"])
-                title, authors, price, discount, rate = books.BOOK_SHOPS[shop](latest["body"], link)[0]
-                if price is None:
-                    price, discount = discount, None
-                digits = [None if v is None else "".join(ch for ch in v if "0" <= ch <= "9") for v in (price, discount)]
-                expected.append((shop, crawl, link, title, tuple(authors), *digits, rate))
+        for (crawl, link), (_, page) in _followed_pages(root, shop).items():
+            title, authors, price, discount, rate = books.BOOK_SHOPS[shop](page["body"], link)[0]
+            if price is None:
+                price, discount = discount, None
+            digits = [None if v is None else "".join(ch for ch in v if "0" <= ch <= "9") for v in (price, discount)]
+            expected.append((shop, crawl, link, title, tuple(authors), *digits, rate))
     got = books.books_crawl(spark, root, store=out_dir + "/books").collect()
     rows = sorted(((r.shop, r.crawl_id, r.link, r.title, tuple(r.authors), r.price, r.discount_price, r.rate)
                    for r in got), key=repr)
@@ -257,6 +264,50 @@ def test_books_crawl_equals_crawler_walk(spark, data_dir, out_dir):
     assert len(rows) > 0
 
 
+def _slug(text, lower):
+    out = re.sub(r"[^\w]+", "_", text)
+    return out.lower() if lower else out
+
+
+def test_products_crawl_equals_crawler_walk(spark, data_dir, out_dir):
+    import hashlib
+
+    from pagelake.operators import shops
+    from pagelake.plans import products
+
+    root = os.path.join(data_dir, "odd")
+    images = {r["url"]: r for r in pq.read_table(os.path.join(root, "images.parquet")).to_pylist()}
+    expected = []
+    for (crawl, link), (run, page) in _followed_pages(root, products.SHOP).items():
+        h1_texts, srcs, price_text, attributes = shops.product(page["body"], link)[0]
+        title = next((t for t in h1_texts if t), None)
+        urls = []
+        for src in srcs:
+            if src is None:
+                continue
+            u = src.replace("_82", "_1200")
+            urls.append("http:" + u if u.startswith("//") else u)
+        kept = re.sub(r"[^0-9.,]", "", price_text) if price_text is not None else None
+        price = float(kept) if kept and re.fullmatch(r"[0-9]+\.?[0-9]*|\.[0-9]+", kept) else None
+        search_slug = _slug(run["search"], True)
+        photos = []
+        if title is not None:
+            for url in urls:
+                img = images.get(url)
+                if img is not None and img["status"] == 200 and img["content"] is not None:
+                    digest = hashlib.sha1(url.encode("utf-8")).hexdigest()
+                    photos.append(f"full/{search_slug}/{_slug(title, False)}_{digest}.jpg")
+        chars = {}
+        for pair in attributes:
+            chars[pair["term"]] = pair["value"].strip()
+        expected.append((search_slug, crawl, link, title, price, tuple(urls), tuple(photos), tuple(sorted(chars.items()))))
+    got = products.products_crawl(spark, root, store=out_dir + "/products").collect()
+    rows = [(r.search_slug, r.crawl_id, r.link, r.title, r.price, tuple(r.photo_urls), tuple(r.photos),
+             tuple(sorted(r.characteristics.items()))) for r in got]
+    assert sorted(rows, key=repr) == sorted(expected, key=repr)
+    assert len(rows) > 0
+
+
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 def test_crawl_health_equals_page_count(spark, data_dir, tables):
     import json
