@@ -351,3 +351,57 @@ def test_crawl_health_equals_page_count(spark, data_dir, tables):
                          sum(v == "empty" for v in status.values()), gaps, stop, kept))
     got = captures.crawl_health(spark, root).collect()
     assert sorted(tuple(r) for r in got) == sorted(expected)
+
+
+def test_news_load_equals_feed_walk(spark, data_dir, out_dir):
+    from datetime import timezone
+
+    from pagelake.operators import news as N
+    from pagelake.plans import news
+
+    root = os.path.join(data_dir, "odd")
+    sites = {r["site"]: r for r in pq.read_table(os.path.join(root, "sites.parquet")).to_pylist()}
+
+    def fronts(site):
+        return [c for c in _distinct_captures(root, site, "listing") if c["status"] < 400 and c["body"] is not None]
+
+    def utc(ts):
+        return ts.replace(tzinfo=None) if ts.tzinfo is None else ts.astimezone(timezone.utc).replace(tzinfo=None)
+
+    articles = {}
+    for c in _distinct_captures(root, "mailnews", "detail"):
+        if c["status"] == 200 and c["body"] is not None:
+            best = articles.get(c["url"])
+            if best is None or (c["fetched_at"], c["crawl_id"]) > (best["fetched_at"], best["crawl_id"]):
+                articles[c["url"]] = c
+    meta = {url: N.article_meta(c["body"], url)[0] for url, c in articles.items()}
+    expected = []
+    base = sites["mailnews"]["base_url"]
+    for c in fronts("mailnews"):
+        for pos, (_, link, title, ok) in enumerate(N.section_headlines("politics")(c["body"], c["url"])):
+            if ok:
+                date, source = meta.get(base + link if link.startswith("/") else link, (None, None))
+                expected.append(("mailnews", c["crawl_id"], utc(c["fetched_at"]), pos, link, title, date, source))
+    top = sites["topnews"]
+    for c in fronts("topnews"):
+        for pos, (href, title, date) in enumerate(N.top_stories(c["body"], c["url"])):
+            if href is not None and href.startswith("/"):
+                link, source = top["base_url"] + href, top["source_name"]
+            else:
+                host = re.match(r"https?://([\w.]+)/", href or "")
+                link, source = href, host.group(1) if host else None
+            clean = re.sub(r"\s", " ", title) if title is not None else None
+            expected.append(("topnews", c["crawl_id"], utc(c["fetched_at"]), pos, link, clean, date, source))
+    rubric = sites["rubricnews"]
+    for c in fronts("rubricnews"):
+        for pos, (href, title, byline, ok) in enumerate(N.rubric_items("politics")(c["body"], c["url"])):
+            if not ok:
+                continue
+            m = re.search(r"(.+)\s+(\d+:\d+)", byline)
+            source = m.group(1) if m else None
+            date = f"{utc(c['fetched_at']).strftime('%Y-%b-%d')} {m.group(2)}" if m else None
+            expected.append(("rubricnews", c["crawl_id"], utc(c["fetched_at"]), pos, rubric["base_url"] + href,
+                             title, date, source))
+    got = news.news_load(spark, root, store=out_dir + "/news").collect()
+    rows = [(r.feed, r.crawl_id, utc(r.fetched_at), r.pos, r.link, r.title, r.date, r.source) for r in got]
+    assert sorted(rows, key=repr) == sorted(expected, key=repr)
