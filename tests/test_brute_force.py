@@ -405,3 +405,49 @@ def test_news_load_equals_feed_walk(spark, data_dir, out_dir):
     got = news.news_load(spark, root, store=out_dir + "/news").collect()
     rows = [(r.feed, r.crawl_id, utc(r.fetched_at), r.pos, r.link, r.title, r.date, r.source) for r in got]
     assert sorted(rows, key=repr) == sorted(expected, key=repr)
+
+
+def test_repositories_export_round_trip(spark, small_tables, out_dir):
+    import json
+
+    from pagelake.plans import api
+
+    records = [json.loads(r.record) for r in api.api_records(spark, small_tables).collect()]
+    back = api.repositories_export(spark, small_tables, out=out_dir + "/repos").collect()
+    assert sorted(json.dumps(json.loads(r.record), sort_keys=True) for r in back) == sorted(
+        json.dumps(x, sort_keys=True) for x in records
+    )
+    assert any(v is None for r in records if isinstance(r, dict) for v in r.values())
+    assert sorted((r.full_name or "") for r in back) == sorted(
+        str(x.get("full_name") or "") for x in records if isinstance(x, dict)
+    )
+
+
+STORE = ["id", "source", "name", "link", "min_compensation", "max_compensation", "compensation_currency", "location"]
+
+
+def test_vacancy_upsert_and_incremental_load_by_hand(spark, data_dir, out_dir):
+    root = os.path.join(data_dir, "odd")
+    stored = [tuple(r[c] for c in STORE) for r in pq.read_table(os.path.join(root, "vacancy_store.parquet")).to_pylist()]
+    runs = {r["crawl_id"]: r for r in pq.read_table(os.path.join(root, "crawl_runs.parquet")).to_pylist()}
+
+    every = vacancies.vacancy_rows(spark, root, None, 10000).collect()
+    latest = {}
+    for r in every:
+        order = (r.fetched_at, r.crawl_id, r.seq, r.pos)
+        if r.id not in latest or order > latest[r.id][0]:
+            latest[r.id] = (order, tuple(r[c] for c in STORE))
+    expected = [v + (True,) for _, v in latest.values()] + [s + (False,) for s in stored if s[0] not in latest]
+    got = vacancies.vacancy_upsert(spark, root, store=out_dir + "/upsert").collect()
+    assert sorted((tuple(r) for r in got), key=repr) == sorted(expected, key=repr)
+
+    two = vacancies.vacancy_rows(spark, root, None, 2).collect()
+    known = {s[0] for s in stored}
+    first = {}
+    for r in two:
+        order = (0 if r.source == "hh" else 1, runs[r.crawl_id]["started_at"], r.crawl_id, r.seq, r.pos)
+        if r.id not in known and (r.id not in first or order < first[r.id][0]):
+            first[r.id] = (order, tuple(r[c] for c in STORE))
+    expected = [s + (False,) for s in stored] + [v + (True,) for _, v in first.values()]
+    got = vacancies.vacancy_incremental_load(spark, root, store=out_dir + "/incremental").collect()
+    assert sorted((tuple(r) for r in got), key=repr) == sorted(expected, key=repr)
