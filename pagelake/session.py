@@ -18,8 +18,13 @@ from pyspark.sql import SparkSession
 WORK_SETTING = "pagelake.work.dir"
 
 
+# Pages per Arrow batch handed to an extractor: bodies run to tens of KB, so a
+# batch of this many pages stays within a few tens of MB in a Python worker.
+PAGES_PER_BATCH = 1000
+
+
 def local_session(app: str = "pagelake", cores: str = "*") -> SparkSession:
-    """A local session with the settings the jobs expect (UTC, AQE, no UI)."""
+    """A local session with the settings the jobs expect (UTC, AQE, no UI, page-sized Arrow batches)."""
     spark = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -27,6 +32,7 @@ def local_session(app: str = "pagelake", cores: str = "*") -> SparkSession:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.execution.arrow.maxRecordsPerBatch", str(PAGES_PER_BATCH))
         .getOrCreate()
     )
     return spark
