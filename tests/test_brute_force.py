@@ -451,3 +451,20 @@ def test_vacancy_upsert_and_incremental_load_by_hand(spark, data_dir, out_dir):
     expected = [s + (False,) for s in stored] + [v + (True,) for _, v in first.values()]
     got = vacancies.vacancy_incremental_load(spark, root, store=out_dir + "/incremental").collect()
     assert sorted((tuple(r) for r in got), key=repr) == sorted(expected, key=repr)
+
+
+def test_custom_extractor_runs_a_user_callback(spark, small_tables):
+    from pagelake.functions import dom
+    from pagelake.plans import captures
+
+    def anchor_count(body, url):
+        return [(len(dom.find_all(dom.parse(body), dom.is_tag("a"))),)]
+
+    got = captures.custom_extractor(spark, small_tables, anchor_count, "anchors int").collect()
+    seen, expected = set(), []
+    for c in pq.read_table(os.path.join(small_tables, "captures.parquet")).to_pylist():
+        key = (c["crawl_id"], c["fetched_at"], c["url"])
+        if c["status"] == 200 and c["body"] is not None and key not in seen:
+            seen.add(key)
+            expected.append((c["crawl_id"], c["url"], anchor_count(c["body"], c["url"])[0][0]))
+    assert sorted((r.crawl_id, r.url, r.anchors) for r in got) == sorted(expected)
