@@ -468,3 +468,86 @@ def test_custom_extractor_runs_a_user_callback(spark, small_tables):
             seen.add(key)
             expected.append((c["crawl_id"], c["url"], anchor_count(c["body"], c["url"])[0][0]))
     assert sorted((r.crawl_id, r.url, r.anchors) for r in got) == sorted(expected)
+
+
+def test_approximate_reports_are_within_bounds(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from pagelake.plans import captures
+
+    root = os.path.join(data_dir, "sf0.01")
+    cards = vacancies.card_rows(spark, root)
+    month = F.trunc(F.to_date("fetched_at"), "month")
+    exact = {(r.source, r.month): (r.ids, r.cards) for r in cards.groupBy(F.col("site").alias("source"), month.alias("month"))
+             .agg(F.count_distinct("id").alias("ids"), F.count(F.lit(1)).alias("cards")).collect()}
+    est = {(r.source, r.month): (r.est_ids, r.cards) for r in captures.distinct_vacancies_approx(spark, root).collect()}
+    assert set(est) == set(exact)
+    for key, (ids, n) in exact.items():
+        assert est[key][1] == n
+        assert abs(est[key][0] - ids) <= 0.05 * ids
+
+    values = {}
+    for r in cards.filter(F.col("min_compensation").isNotNull()).collect():
+        key = (r.site, r.id)
+        order = (r.fetched_at, r.crawl_id, r.seq, r.pos)
+        if key not in values or order > values[key][0]:
+            values[key] = (order, (r.compensation_currency or "").strip() if r.compensation_currency is not None else None,
+                           r.min_compensation)
+    groups = {}
+    for (site, _), (_, currency, amount) in values.items():
+        groups.setdefault((site, currency), []).append(amount)
+    for r in captures.salary_quantiles_approx(spark, root).collect():
+        sorted_values = sorted(groups[(r.source, r.currency)])
+        assert r.n == len(sorted_values)
+        for q, got in ((0.25, r.q25), (0.5, r.q50), (0.75, r.q75)):
+            ranks = [i for i, v in enumerate(sorted_values, 1) if v == got]
+            target = q * len(sorted_values)
+            assert ranks and min(abs(i - target) for i in ranks) <= max(1.0, 0.01 * len(sorted_values)) + 1
+
+
+def test_snapshot_progress_equals_snapshot_walk(spark, data_dir):
+    from pagelake.operators import mail as M
+    from pagelake.plans import mail
+
+    root = os.path.join(data_dir, "odd")
+    expected = []
+    for site, extract in (("webmail", M.inbox_rows), ("hitshop", M.carousel_tiles)):
+        crawls = {}
+        for c in _distinct_captures(root, site, "snapshot"):
+            crawls.setdefault(c["crawl_id"], {})[c["seq"]] = c
+        for crawl_id, by_seq in crawls.items():
+            seen, rows, stop = set(), [], None
+            for seq in sorted(by_seq):
+                c = by_seq[seq]
+                items = extract(c["body"], c["url"]) if c["body"] is not None else []
+                links = {i[0] for i in items if i[0] is not None}
+                new = len(links - seen)
+                seen |= links
+                halt = new == 0 or (site == "hitshop" and not any(i[2] for i in items))
+                if halt and stop is None:
+                    stop = seq
+                rows.append([crawl_id, seq, len(items), new, len(seen)])
+            expected += [tuple(r) + (stop, stop is None or r[1] <= stop) for r in rows]
+    got = mail.snapshot_progress(spark, root).collect()
+    assert sorted(tuple(r) for r in got) == sorted(expected)
+
+
+def test_image_coverage_by_hand(spark, data_dir):
+    from pagelake.plans import products
+
+    root = os.path.join(data_dir, "odd")
+    images = {r["url"]: r for r in pq.read_table(os.path.join(root, "images.parquet")).to_pylist()}
+    expected = []
+    for r in products.product_details(spark, root).collect():
+        stored = failed = missing = 0
+        for url in r.photo_urls:
+            img = images.get(url)
+            if img is None:
+                missing += 1
+            elif img["status"] == 200 and img["content"] is not None:
+                stored += 1
+            else:
+                failed += 1
+        expected.append((r.crawl_id, r.link, len(r.photo_urls), stored, failed, missing))
+    got = products.image_coverage(spark, root).collect()
+    assert sorted(tuple(r) for r in got) == sorted(expected)
