@@ -551,3 +551,78 @@ def test_image_coverage_by_hand(spark, data_dir):
         expected.append((r.crawl_id, r.link, len(r.photo_urls), stored, failed, missing))
     got = products.image_coverage(spark, root).collect()
     assert sorted(tuple(r) for r in got) == sorted(expected)
+
+
+def _crawl_walk(root, shop):
+    """Per crawl: reached urls with depth, visited pages' next edges, and canonical detail links."""
+    from collections import deque
+    from urllib.parse import urlsplit
+
+    from pagelake.operators import shops
+
+    sites = {r["site"]: r for r in pq.read_table(os.path.join(root, "sites.parquet")).to_pylist()}
+    domain = sites[shop]["domain"]
+    listings = [c for c in _distinct_captures(root, shop, "listing") if c["status"] == 200 and c["body"] is not None]
+    out = {}
+    for run in pq.read_table(os.path.join(root, "crawl_runs.parquet")).to_pylist():
+        if run["site"] != shop or run["start_url"] is None:
+            continue
+        crawl = run["crawl_id"]
+        depth, queue, links, nexts = {run["start_url"]: 0}, deque([run["start_url"]]), set(), []
+        while queue:
+            url = queue.popleft()
+            for cap in (c for c in listings if c["crawl_id"] == crawl and c["url"] == url.split("#", 1)[0]):
+                for kind, _, dst, _ in shops.any_listing_links(cap["body"], cap["url"], shop):
+                    host = (urlsplit(dst).hostname or "").lower() if dst else ""
+                    if dst is None or not (host == domain or host.endswith("." + domain)):
+                        continue
+                    if kind == "next":
+                        nexts.append((url, dst))
+                        if dst not in depth:
+                            depth[dst] = depth[url] + 1
+                            queue.append(dst)
+                    else:
+                        links.add(_canonical(dst))
+        captured = {c["url"] for c in _distinct_captures(root, shop, "listing")
+                    if c["crawl_id"] == crawl and c["status"] == 200}
+        out[crawl] = (run, depth, captured, nexts, links)
+    return out
+
+
+def test_link_reports_equal_crawler_walk(spark, data_dir):
+    from pagelake.plans import links as L
+
+    root = os.path.join(data_dir, "odd")
+    reach, chain, followed, missing, orphan = [], [], [], [], []
+    for shop in L.SHOPS:
+        details = _distinct_captures(root, shop, "detail")
+        for crawl, (run, depth, captured, nexts, links) in _crawl_walk(root, shop).items():
+            for url, d in depth.items():
+                reach.append((crawl, url, d, url.split("#", 1)[0] in captured))
+            cycle = any(depth[dst] <= depth[src] for src, dst in nexts if src.split("#", 1)[0] in captured)
+            chain += [(crawl, url, d + 1, cycle, len(depth)) for url, d in depth.items()]
+            mine = [c for c in details if c["crawl_id"] == crawl]
+            for link in links:
+                caps = [c for c in mine if c["url"] == link]
+                ok = [c for c in caps if c["status"] == 200 and c["body"] is not None]
+                if ok:
+                    followed.append((crawl, link, run["search"], max(c["fetched_at"] for c in ok)))
+                else:
+                    missing.append((crawl, link, "failed" if caps else "never_fetched", len(caps)))
+            for url in {c["url"] for c in mine} - links:
+                caps = [c for c in mine if c["url"] == url]
+                orphan.append((crawl, url, len(caps), any(c["status"] == 200 and c["body"] is not None for c in caps)))
+
+    def rows(df):
+        return sorted((tuple(v.replace(tzinfo=None) if hasattr(v, "tzinfo") and v.tzinfo else v for v in r)
+                       for r in df.collect()), key=repr)
+
+    def plain(values):
+        return sorted((tuple(v.replace(tzinfo=None) if hasattr(v, "tzinfo") and v.tzinfo else v for v in r)
+                       for r in values), key=repr)
+
+    assert rows(L.reachable_pages(spark, root)) == plain(reach)
+    assert rows(L.listing_chain_depth(spark, root)) == plain(chain)
+    assert rows(L.followed_details(spark, root)) == plain(followed)
+    assert rows(L.missing_detail_pages(spark, root)) == plain(missing)
+    assert rows(L.orphan_detail_pages(spark, root)) == plain(orphan)
