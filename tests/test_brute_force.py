@@ -626,3 +626,46 @@ def test_link_reports_equal_crawler_walk(spark, data_dir):
     assert rows(L.followed_details(spark, root)) == plain(followed)
     assert rows(L.missing_detail_pages(spark, root)) == plain(missing)
     assert rows(L.orphan_detail_pages(spark, root)) == plain(orphan)
+
+
+def test_headline_history_and_bylines_by_hand(spark, data_dir):
+    from datetime import timezone
+
+    from pagelake.operators import news as N
+    from pagelake.plans import news
+
+    root = os.path.join(data_dir, "odd")
+
+    def utc(ts):
+        return ts.astimezone(timezone.utc).replace(tzinfo=None) if ts.tzinfo else ts
+
+    def fronts(site):
+        return [c for c in _distinct_captures(root, site, "listing") if c["status"] < 400 and c["body"] is not None]
+
+    per_link = {}
+    for c in fronts("mailnews"):
+        for pos, (_, link, title, ok) in enumerate(N.section_headlines(None)(c["body"], c["url"])):
+            if ok:
+                per_link.setdefault(link, []).append((utc(c["fetched_at"]), pos, c["crawl_id"], title))
+    expected = []
+    for link, seen in per_link.items():
+        first = min(seen, key=lambda s: (s[0], s[1]))
+        last_at = max(s[0] for s in seen)
+        last = min((s for s in seen if s[0] == last_at), key=lambda s: s[1])
+        expected.append((link, first[0], last_at, len({(s[2], s[0]) for s in seen}), len({s[3] for s in seen}),
+                         first[3], last[3]))
+    got = [(r.link, utc(r.first_seen), utc(r.last_seen), r.sightings, r.titles, r.first_title, r.last_title)
+           for r in news.headline_history(spark, root).collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+    pairs = set()
+    for c in fronts("rubricnews"):
+        for _, _, byline, ok in N.rubric_items(None)(c["body"], c["url"]):
+            if ok:
+                pairs.add((byline, utc(c["fetched_at"]).date()))
+    expected = []
+    for byline, day in pairs:
+        m = re.search(r"(.+)\s+(\d+:\d+)", byline)
+        expected.append((byline, day, m.group(1) if m else None, f"{day.strftime('%Y-%b-%d')} {m.group(2)}" if m else None))
+    got = [tuple(r) for r in news.byline_parts(spark, root).collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
