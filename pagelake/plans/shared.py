@@ -19,15 +19,41 @@ from pagelake import session
 
 _SHARED: dict[tuple, DataFrame] = {}
 
+# Folders written by ``materialize`` in each session (by application id).
+_WRITTEN: dict[str, list[str]] = {}
+
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """``df`` computed once, written below the checkpoint folder and read back."""
     spark = df.sparkSession
     folder = f"{session.checkpoint_dir(spark).rstrip('/')}/pagelake-shared/{name}-{uuid.uuid4().hex}"
+    _WRITTEN.setdefault(spark.sparkContext.applicationId, []).append(folder)
     df.write.mode("errorifexists").parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def release(spark: SparkSession) -> int:
+    """Delete the intermediate tables this session wrote; returns how many were removed.
+
+    Call it when the session's jobs are done.  Only folders that
+    ``materialize`` created in this session are touched.
+    """
+    app = spark.sparkContext.applicationId
+    folders = _WRITTEN.pop(app, [])
+    for key in [k for k in _SHARED if k[0] == app]:
+        del _SHARED[key]
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    for folder in folders:
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            fs.delete(path, True)
+            removed += 1
+    return removed
+
+
 def shared(spark: SparkSession, key: tuple, build) -> DataFrame:
     """The materialised result of ``build()`` for ``key`` in this session.
 

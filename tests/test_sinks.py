@@ -52,3 +52,17 @@ def test_linked_base_is_read_not_copied(spark, out_dir):
     assert table.current() == version
     table.replace(spark.createDataFrame([(3, "c", "y")], "id long, v string, load_id string"))
     assert [r.id for r in table.read().collect()] == [3]
+
+
+def test_release_removes_only_this_sessions_tables(spark, out_dir):
+    import os
+
+    from pagelake.plans import shared
+
+    keep = out_dir + "/keep"
+    spark.range(3).write.parquet(keep)
+    table = shared.materialize(spark.range(5), "probe")
+    assert table.count() == 5
+    assert shared.release(spark) >= 1
+    assert os.path.isdir(keep)
+    assert shared.release(spark) == 0
