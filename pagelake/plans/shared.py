@@ -32,6 +32,11 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def cached(spark: SparkSession, key: tuple) -> DataFrame | None:
+    """The shared result for ``key`` if this session already computed it, else None."""
+    return _SHARED.get((spark.sparkContext.applicationId,) + key)
+
+
 def release(spark: SparkSession) -> int:
     """Delete the intermediate tables this session wrote; returns how many were removed.
 

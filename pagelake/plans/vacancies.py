@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pagelake import session
 from pagelake.operators import paging
 from pagelake.operators import vacancies as V
-from pagelake.plans.shared import shared
+from pagelake.plans.shared import cached, shared
 from pagelake.sinks.tables import StoredTable
 from pagelake.sources import tables as S
 from pagelake.sources.constants import site_constants
@@ -63,14 +63,17 @@ def _first_page(site_col="site"):
     )
 
 
+def _page_cap(boards, max_pages: int):
+    """True for pages within the first ``max_pages`` of their board's numbering."""
+    cap = F.lit(False)
+    for b in boards:
+        cap = cap | ((F.col("site") == b) & (F.col("seq") < V.FIRST_PAGE[b] + max_pages))
+    return cap
+
+
 def listing_pages(spark: SparkSession, root: str, boards, max_pages: int | None = None) -> DataFrame:
     pages = S.scan_captures(spark, root, boards, "listing")
-    if max_pages is not None:
-        cap = F.lit(False)
-        for b in boards:
-            cap = cap | ((F.col("site") == b) & (F.col("seq") < V.FIRST_PAGE[b] + max_pages))
-        pages = pages.filter(cap)
-    return pages
+    return pages if max_pages is None else pages.filter(_page_cap(boards, max_pages))
 
 
 def all_cards(
@@ -86,6 +89,11 @@ def all_cards(
     boards = tuple(boards)
     if pages is not None:
         return _extract_cards(pages)
+    for wider in (None, 10000):
+        if max_pages is not None and (wider is None or wider >= max_pages):
+            found = cached(spark, ("board_cards", root, boards, wider))
+            if found is not None:
+                return found.filter(_page_cap(boards, max_pages))
     return shared(
         spark, ("board_cards", root, boards, max_pages),
         lambda: _extract_cards(listing_pages(spark, root, boards, max_pages)),
