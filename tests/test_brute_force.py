@@ -669,3 +669,61 @@ def test_headline_history_and_bylines_by_hand(spark, data_dir):
         expected.append((byline, day, m.group(1) if m else None, f"{day.strftime('%Y-%b-%d')} {m.group(2)}" if m else None))
     got = [tuple(r) for r in news.byline_parts(spark, root).collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def test_canonical_links_by_hand(spark, data_dir):
+    from urllib.parse import urlsplit
+
+    from pagelake.operators import shops
+    from pagelake.plans import links as L
+
+    root = os.path.join(data_dir, "odd")
+    sites = {r["site"]: r for r in pq.read_table(os.path.join(root, "sites.parquet")).to_pylist()}
+    groups = {}
+    for shop in L.SHOPS:
+        domain = sites[shop]["domain"]
+        for c in _distinct_captures(root, shop, "listing"):
+            if c["status"] != 200 or c["body"] is None:
+                continue
+            for kind, pos, dst, _ in shops.any_listing_links(c["body"], c["url"], shop):
+                host = (urlsplit(dst).hostname or "").lower() if dst else ""
+                if kind != "detail" or not (host == domain or host.endswith("." + domain)):
+                    continue
+                key = (c["crawl_id"], _canonical(dst))
+                first, n = groups.get(key, (None, 0))
+                here = ((c["seq"], pos), (c["url"], pos))
+                groups[key] = (min(first, here) if first else here, n + 1)
+    expected = [(crawl, url, first[1][0], first[1][1], n) for (crawl, url), (first, n) in groups.items()]
+    got = [tuple(r) for r in L.canonical_links(spark, root).collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def test_paged_records_equal_parsed_pages(spark, data_dir):
+    import json
+
+    from pagelake.plans import api
+
+    root = os.path.join(data_dir, "odd")
+    crawls = {}
+    for c in _distinct_captures(root, "datasets", "api"):
+        crawls.setdefault(c["crawl_id"], {})[c["seq"]] = c
+    expected = []
+    for crawl, by_seq in crawls.items():
+        seq = 1
+        while seq <= 999 and seq in by_seq:
+            c = by_seq[seq]
+            try:
+                items = json.loads(c["body"]) if c["status"] == 200 and c["body"] is not None else None
+            except ValueError:
+                items = None
+            if not isinstance(items, list) or not items:
+                break
+            for pos, item in enumerate(items):
+                def text(name):
+                    v = item.get(name) if isinstance(item, dict) else None
+                    return None if v is None else (v if isinstance(v, str) else json.dumps(v))
+                expected.append((crawl, seq, pos, text("ref"), text("subtitle"), json.dumps(item, sort_keys=True)))
+            seq += 1
+    got = [(r.crawl_id, r.seq, r.pos, r.ref, r.subtitle, json.dumps(json.loads(r.record), sort_keys=True))
+           for r in api.api_paged_records(spark, root).collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
