@@ -727,3 +727,40 @@ def test_paged_records_equal_parsed_pages(spark, data_dir):
     got = [(r.crawl_id, r.seq, r.pos, r.ref, r.subtitle, json.dumps(json.loads(r.record), sort_keys=True))
            for r in api.api_paged_records(spark, root).collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def test_product_side_tables_by_hand(spark, data_dir, out_dir):
+    import hashlib
+
+    from pagelake.plans import products
+
+    root = os.path.join(data_dir, "odd")
+    details = products.product_details(spark, root).collect()
+    searches = {r["search"] for r in pq.read_table(os.path.join(root, "searches.parquet")).to_pylist()
+                if r["site"] == products.SHOP}
+    expected = {("search", s, _slug(s, True)) for s in searches}
+    expected |= {("title", r.title, _slug(r.title, False)) for r in details if r.title is not None}
+    assert sorted(tuple(r) for r in products.search_slugs(spark, root).collect()) == sorted(expected)
+
+    texts = {r.price_text for r in details if r.price_text is not None}
+    prices = []
+    for t in texts:
+        kept = re.sub(r"[^0-9.,]", "", t)
+        prices.append((t, kept, float(kept) if re.fullmatch(r"[0-9]+\.?[0-9]*|\.[0-9]+", kept) else None))
+    assert sorted(tuple(r) for r in products.price_values(spark, root).collect()) == sorted(prices, key=repr)
+
+    images = {r["url"]: r for r in pq.read_table(os.path.join(root, "images.parquet")).to_pylist()}
+    photos = []
+    for r in details:
+        if r.title is None:
+            continue
+        for pos, url in enumerate(r.photo_urls):
+            img = images.get(url)
+            if img is not None and img["status"] == 200 and img["content"] is not None:
+                digest = hashlib.sha1(url.encode("utf-8")).hexdigest()
+                path = f"full/{_slug(r.search, True)}/{_slug(r.title, False)}_{digest}.jpg"
+                photos.append((r.crawl_id, r.link, pos, url, path, hashlib.md5(img["content"]).hexdigest()))
+    assert sorted(tuple(r) for r in products.product_photos(spark, root).collect()) == sorted(photos)
+    stored = {p[4]: (p[4], p[3], p[5], bytes(images[p[3]]["content"])) for p in photos}
+    got = [(r.path, r.url, r.checksum, bytes(r.content)) for r in products.image_store(spark, root, out_dir + "/img").collect()]
+    assert sorted(got) == sorted(stored.values())
