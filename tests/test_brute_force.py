@@ -764,3 +764,21 @@ def test_product_side_tables_by_hand(spark, data_dir, out_dir):
     stored = {p[4]: (p[4], p[3], p[5], bytes(images[p[3]]["content"])) for p in photos}
     got = [(r.path, r.url, r.checksum, bytes(r.content)) for r in products.image_store(spark, root, out_dir + "/img").collect()]
     assert sorted(got) == sorted(stored.values())
+
+
+def test_distinct_links_estimate_within_bounds(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from pagelake.plans import links as L
+
+    root = os.path.join(data_dir, "sf0.01")
+    edges = L.listing_links(spark, root).filter((F.col("kind") == "detail") & F.col("allowed"))
+    stamped = edges.join(L._edges(spark, root).select("crawl_id", "src", "kind", "pos", "fetched_at"),
+                         ["crawl_id", "src", "kind", "pos"])
+    exact = {(r.site, r.day): (r.n, r.edges) for r in stamped.groupBy("site", F.to_date("fetched_at").alias("day")).agg(
+        F.count_distinct(F.regexp_replace("dst", "#.*$", "")).alias("n"), F.count(F.lit(1)).alias("edges")).collect()}
+    got = {(r.site, r.day): (r.est_links, r.edges) for r in L.distinct_links_approx(spark, root).collect()}
+    assert set(got) == set(exact)
+    for key, (n, edges_count) in exact.items():
+        assert got[key][1] == edges_count
+        assert abs(got[key][0] - n) <= 0.05 * n
