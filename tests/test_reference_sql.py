@@ -85,3 +85,13 @@ def test_api_records_equal_parsed_json(spark, small_tables):
                              json.dumps(item, sort_keys=True)))
     assert got == sorted(expected, key=repr)
     assert len(got) > 0
+
+
+def test_salary_search_by_maximum_and_bad_bound(spark, small_tables):
+    rel = _duck(small_tables).sql(
+        "SELECT * FROM vacancy_store WHERE max_compensation > 150000"
+    )
+    df = vacancies.vacancy_salary_search(spark, small_tables, amount=150000, bound="max")
+    assert _rows(df.collect()) == _rows(rel.fetchall())
+    with pytest.raises(ValueError):
+        vacancies.vacancy_salary_search(spark, small_tables, bound="avg")
