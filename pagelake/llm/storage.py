@@ -56,3 +56,32 @@ def number_rows(df: DataFrame, order: list[Column], size: Column | None = None,
         running = Window.partitionBy("_range").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
         out = out.withColumn("size_before", F.col("_total") + F.coalesce(F.sum(size).over(running), F.lit(0)))
     return out.drop("_at", "_range", "_place", "_first", "_total")
+
+
+def filesystem(path: str):
+    """The Arrow file system and the path in it, for files that tasks write and read themselves."""
+    from pyarrow import fs
+
+    return fs.FileSystem.from_uri(path) if ":" in path.split("/")[0] else (fs.LocalFileSystem(), path)
+
+
+class NewFile:
+    """A file that appears under its name only once it is complete, so a repeated or lost task does no harm."""
+
+    def __init__(self, path: str):
+        import uuid
+
+        self.system, self.path = filesystem(path)
+        self.system.create_dir(os.path.dirname(self.path), recursive=True)
+        self.draft = f"{self.path}.{uuid.uuid4().hex}.part"
+
+    def __enter__(self):
+        self.stream = self.system.open_output_stream(self.draft, compression=None)
+        return self.stream
+
+    def __exit__(self, failed, *_):
+        self.stream.close()
+        if failed:
+            self.system.delete_file(self.draft)
+        else:
+            self.system.move(self.draft, self.path)
