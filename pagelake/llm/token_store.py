@@ -19,6 +19,8 @@ long.  NULL texts count as empty and have the end id alone.
 from __future__ import annotations
 
 import io
+import json
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -106,29 +108,26 @@ def _load(path: str) -> list[np.ndarray]:
 
 def write_tokens(docs: DataFrame, folder: str, tokenizer: str, shards: int) -> None:
     """Encode all rows of ``docs`` (doc_id long, text) into a new store of at most ``shards`` shards."""
-    import json
-
     model = json.loads(tokenizer)
     wide = max([*model["model"]["vocab"].values(), *(t["id"] for t in model["added_tokens"])]) >= 1 << 16
     kind = np.dtype("<u4" if wide else "<u2")
     text = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def write(batches):
-        encode, keys, sizes, number = Encoder(text.value), [], [], None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            if number is None:
-                number = batch.column("shard")[0].as_py()
-                file = NewFile(f"{folder}/shard-{number:05d}.ids")
-                stream = file.__enter__()
-            keys.append(batch.column("key").to_numpy())
-            for ids in encode(batch.column("text").to_pylist()):
-                stream.write(np.frombuffer(ids, np.uint32).astype(kind).tobytes())
-                sizes.append(len(ids) // 4)
-        if number is None:
+        encode, keys, sizes, number, stream = Encoder(text.value), [], [], None, None
+        with ExitStack() as stack:
+            for batch in batches:
+                if not batch.num_rows:
+                    continue
+                if stream is None:
+                    number = batch.column("shard")[0].as_py()
+                    stream = stack.enter_context(NewFile(f"{folder}/shard-{number:05d}.ids"))
+                keys.append(batch.column("key").to_numpy())
+                for ids in encode(batch.column("text").to_pylist()):
+                    stream.write(np.frombuffer(ids, np.uint32).astype(kind).tobytes())
+                    sizes.append(len(ids) // 4)
+        if stream is None:
             return
-        file.__exit__(None)
         keys = np.concatenate(keys)
         first = np.flatnonzero(np.concatenate(([True], np.diff(keys) != 0)))
         index = PerfectHash.build(keys[first])
@@ -142,7 +141,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, shards: int) -> N
     keyed = docs.select(F.coalesce("doc_id", F.lit(int(NO_KEY))).alias("key"), "text")
     order = [F.col("key"), F.xxhash64("text")]
     ranged = keyed.repartitionByRange(shards, *order).sortWithinPartitions(*order).withColumn("shard", F.spark_partition_id())
-    written = sorted(ranged.mapInArrow(write, "shard int, first long, last long, ids long").collect())  # a row for each shard
+    written = sorted(ranged.mapInArrow(write, "shard long, first long, last long, ids long").collect())  # a row for each shard
     with NewFile(f"{folder}/manifest") as stream:
         _save(stream, [np.array([tuple(r) for r in written], np.int64).reshape(-1, 4), np.array([kind.itemsize])])
 
