@@ -3,21 +3,21 @@
 Both byte-level and word-end vocabularies start a new piece at a space that
 stands alone between other characters, whatever surrounds it.  So a text is the
 sequence of its space-led words, and the tokenizers library has to encode each
-distinct word once only.  New words are encoded many at a time, with a special
-token between them.  Texts with two spaces in a row are encoded as a whole.
+distinct word once only.  New words are encoded many at a time, with a control
+character between them.  Texts with two spaces in a row are encoded as a whole.
 """
 
 from __future__ import annotations
 
-import json
 import os
 
 import numpy as np
 
 #: Words whose ids a task keeps; further new words are encoded again in each batch.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 250_000
 #: Characters of text that are encoded at a time.
-BATCH_CHARS = 2_000_000
+BATCH_CHARS = 1_000_000
+BETWEEN = " \1"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -37,9 +37,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        special = [t for t in json.loads(definition).get("added_tokens", []) if t["special"]]
-        self.between, self.between_id = (special[0]["content"], special[0]["id"]) if special else ("", -1)
-        self.specials = [t["content"] for t in special]
+        self.between = self.tokenizer.encode(BETWEEN, add_special_tokens=False).ids
         self.end = np.uint32(end).tobytes()
         self.known: dict[str, bytes] = {}
 
@@ -47,14 +45,16 @@ class Encoder:
         return [np.array(e.ids, np.uint32).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _words(self, words: list[str]) -> dict[str, bytes]:
-        alone = [w for w in words if not self.between or any(s in w for s in self.specials)]
+        # A text's first word has no space before it, so it isn't set apart from what stands there.
+        alone = [w for w in words if w[:1] != " " or "\1" in w or not self.between]
         out = dict(zip(alone, self._whole(alone), strict=True))
-        words = [w for w in words if w not in out] if alone else words
-        groups = [words[k:k + 500] for k in range(0, len(words), 500)]
-        encoded = self._whole([self.between.join(g) for g in groups])
+        words = [w for w in words if w not in out]
+        groups = [words[k:k + 100] for k in range(0, len(words), 100)]
+        encoded = self._whole([BETWEEN.join(g) for g in groups])
         for group, ids in zip(groups, encoded, strict=True):
-            cuts = 4 * np.flatnonzero(np.frombuffer(ids, np.uint32) == self.between_id)
-            out.update(zip(group, [ids[a:b] for a, b in zip([0, *(cuts + 4).tolist()], [*cuts.tolist(), len(ids)], strict=True)], strict=True))
+            ends = 4 * np.flatnonzero(np.frombuffer(ids, np.uint32) == self.between[-1]) + 4
+            stops = [*(ends - 4 * len(self.between)).tolist(), len(ids)]
+            out.update(zip(group, [ids[a:b] for a, b in zip([0, *ends.tolist()], stops, strict=True)], strict=True))
         return out
 
     def _batch(self, texts: list[str]) -> list[bytes]:
@@ -65,7 +65,7 @@ class Encoder:
                 whole.append(text)
             else:
                 words.append(text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text])
-        fresh = self._words([w for w in set().union(*filter(None, words)) if w not in self.known])
+        fresh = self._words(list(set().union(*filter(None, words)).difference(self.known)))
         if len(self.known) < KEPT_WORDS:
             self.known |= fresh
             fresh = {}
