@@ -83,18 +83,28 @@ def _steps(value: Column) -> Column:
     return F.transform(places, lambda k: _letter(value, k) * (len(ALPHABET) + 1) + _letter(value, k + 1))
 
 
-def train(labelled: DataFrame, smoothing: float = 0.5) -> list[float]:
+def train(labelled: DataFrame) -> list[float]:
     """For each pair of characters, the log-ratio of its probability in random strings to that in identifiers.
 
-    ``labelled``: value (string), random (1 or 0).
+    ``labelled``: value (string), random (1 or 0).  Pairs seen seldom or never take their
+    chance from all characters alike in random strings, and from how often the
+    second character occurs at all in identifiers.
     """
     size = len(ALPHABET) + 1
-    counts = [[smoothing] * size**2 for _ in range(2)]
+    counts = [[0] * size**2 for _ in range(2)]
     pairs = labelled.select("random", F.explode(_steps(F.col("value"))).alias("pair")).groupBy("random", "pair").count()
     for row in pairs.collect():  # at most two rows for each pair of the alphabet
         counts[row["random"]][row["pair"]] += row["count"]
-    chances = [[log(c / sum(table[k - k % size:k - k % size + size])) for k, c in enumerate(table)] for table in counts]
-    return [a - b for b, a in zip(*chances, strict=True)]
+    chances = []
+    for table, general in zip(counts, (0.1, 0.5), strict=True):
+        letters = [1] * size if table is counts[1] else [sum(table[k::size]) + 1 for k in range(size)]
+        chance = []
+        for first in range(size):
+            row = table[first * size:(first + 1) * size]
+            own = (1 - general) / sum(row) if any(row) else 0
+            chance += [log(c * own + (general if own else 1) * letter / sum(letters)) for c, letter in zip(row, letters, strict=True)]
+        chances.append(chance)
+    return [b - a for a, b in zip(*chances, strict=True)]
 
 
 def evidence(value: Column, ratios: list[float]) -> Column:
