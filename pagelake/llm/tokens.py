@@ -14,7 +14,7 @@ import os
 import numpy as np
 
 #: Words whose ids a task keeps; further new words are encoded again in each batch.
-KEPT_WORDS = 250_000
+KEPT_WORDS = 100_000
 #: Characters of text that are encoded at a time.
 BATCH_CHARS = 1_000_000
 BETWEEN = " \1"
