@@ -75,9 +75,12 @@ def parse_salary(c) -> Column:
 
 
 def id_from_link(c) -> Column:
-    """First run of five or more ASCII digits starting with 1-9 in the link, else 0."""
+    """First run of five or more ASCII digits starting with 1-9 in the link, else 0.
+
+    A missing link and a run of digits too long for a bigint give 0 too.
+    """
     found = F.regexp_extract(col_(c), LINK_ID_PATTERN, 1)
-    return F.when(found == "", F.lit(0).cast("long")).otherwise(found.try_cast("long"))
+    return F.coalesce(found.try_cast("long"), F.lit(0).cast("long"))
 
 
 def namespace_id(id_col, source_col) -> Column:

@@ -82,6 +82,7 @@ class _TreeBuilder(HTMLParser):
         self.line_starts.extend(m.end() for m in _NEWLINE.finditer(text))
         self.root = Node("#document", {}, None, 0)
         self.stack = [self.root]
+        self.after_comment = None
 
     def _offset(self) -> int:
         line, col = self.getpos()
@@ -137,10 +138,15 @@ class _TreeBuilder(HTMLParser):
 
     def handle_data(self, data):
         children = self.stack[-1].children
-        if children and isinstance(children[-1], str):
+        if children and isinstance(children[-1], str) and self.after_comment is not self.stack[-1]:
             children[-1] += data
         else:
             children.append(data)
+        self.after_comment = None
+
+    def handle_comment(self, data):
+        """A comment ends the text node before it."""
+        self.after_comment = self.stack[-1]
 
     def finish(self) -> Node:
         self.close()

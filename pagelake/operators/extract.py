@@ -9,14 +9,12 @@ that walks one page's tree.  ``page_udf`` wraps it as a vectorised pandas UDF
 * filters and column pruning on the input still reach the Parquet scan,
 * the page body is parsed where it was read and never shuffled.
 
-A page that makes an extractor raise yields no records instead of failing the
-job; callers that need to see such pages compare page and record counts.
-
-Parsing is the costly step, so it must run on every core.  A large input is
-read as many splits and parsed where it lies.  An input that arrives as fewer
-splits than the cluster has cores (a small table, one row group, one
-unsplittable file) is first hash-spread over the cores by capture identity,
-a shuffle bounded by the size of such an input.
+A page that makes an extractor raise fails the job and names the page, so no
+page is lost in silence.
+
+Pages are parsed where they are read.  If a table comes as a few large splits,
+set ``pagelake.parse.partitions`` to the number of partitions over which its
+pages are to be spread first.
 """
 
 from __future__ import annotations
@@ -25,7 +23,7 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,8 +51,8 @@ def page_udf(fn, fields: str, n_inputs: int = 2):
             if found is None:
                 try:
                     rows = fn(*values)
-                except Exception:
-                    rows = []
+                except Exception as error:
+                    raise RuntimeError(f"cannot extract records from page {values[1:]}") from error
                 found = done[values] = [r if isinstance(r, dict) else dict(zip(names, r)) for r in rows]
             out.append(found)
         return pd.Series(out, dtype=object)
@@ -62,17 +60,15 @@ def page_udf(fn, fields: str, n_inputs: int = 2):
     return F.pandas_udf(run, result_type)
 
 
+PARTITIONS_SETTING = "pagelake.parse.partitions"
+
+
 def spread(pages: DataFrame, keys=("crawl_id", "url", "fetched_at")) -> DataFrame:
-    """``pages`` spread over all cores when it would be read as fewer splits."""
-    if pages.isStreaming:
+    """``pages`` spread by capture over the number of partitions that the session asks for, if it does."""
+    count = pages.sparkSession.conf.get(PARTITIONS_SETTING, None)
+    if pages.isStreaming or not count:
         return pages
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() >= cores:
-        return pages
-    present = [k for k in keys if k in pages.columns]
-    if present:
-        return pages.repartition(cores, *present)
-    return pages.repartition(cores)
+    return pages.repartition(int(count), *[k for k in keys if k in pages.columns])
 
 
 def extract(
@@ -103,6 +99,3 @@ def extract_one(pages: DataFrame, fn, fields: str, keys: list, **kw) -> DataFram
     out = extract(pages, fn, fields, keys, pos="_pos", **kw)
     return out.drop("_pos")
 
-
-def first_text(values) -> Column:
-    return F.get(values, 0)

@@ -133,10 +133,10 @@ def rubric_items(section: str | None):
         items.sort(key=lambda e: order[id(e)])
         rows = []
         for item in items:
-            title_box = dom.find_first(item, dom.has_class_exact("story__title"))
-            anchor = dom.find_first(title_box, dom.is_tag("a")) if title_box is not None else None
-            date_box = dom.find_first(item, dom.has_class_exact("story__date"))
-            byline = dom.own_text(date_box) if date_box is not None else None
+            titles = dom.find_all(item, dom.has_class_exact("story__title"))
+            anchor = next((a for t in titles if (a := dom.find_first(t, dom.is_tag("a"))) is not None), None)
+            dates = dom.find_all(item, dom.has_class_exact("story__date"))
+            byline = next((text for d in dates if (text := dom.own_text(d)) is not None), None)
             kept = anchor is not None and byline is not None
             rows.append((
                 anchor.get("href") if anchor is not None else None,

@@ -52,8 +52,8 @@ def _books_b_details(root):
 
 
 def _diy_next(root):
-    wrapper = dom.find_first(root, dom.is_tag("div", dom.has_class_exact("next-paginator-button-wrapper")))
-    return dom.find_first(wrapper, dom.is_tag("a")) if wrapper is not None else None
+    wrappers = dom.find_all(root, dom.is_tag("div", dom.has_class_exact("next-paginator-button-wrapper")))
+    return next((a for w in wrappers if (a := dom.find_first(w, dom.is_tag("a"))) is not None), None)
 
 
 def _diy_details(root):

@@ -64,7 +64,8 @@ def news_enriched(spark: SparkSession, root: str, section: str = DEFAULT_SECTION
     """Section headlines with their article's date and source (NULL when no article)."""
     base = site_constants(spark, root)[SECTIONED]["base_url"]
     links = news_section_links(spark, root, section).withColumn(
-        "_article", C.prefix_relative("link", F.lit(base))
+        "_article", F.when(F.col("link").startswith("//"), F.concat(F.lit("https:"), F.col("link")))
+        .otherwise(C.prefix_relative("link", F.lit(base)))
     )
     meta = article_meta(spark, root).withColumnRenamed("url", "_article")
     return links.join(meta, "_article", "left").select(

@@ -7,6 +7,10 @@ session's checkpoint folder (a folder every executor can reach); later jobs
 and later branches of the same job read that table instead of parsing pages
 again.  The written table cuts lineage, survives the loss of the executors
 that computed it, and is read with column pruning and filter pushdown.
+
+A shared result holds for the input files from which it was computed.  When files
+are added to the folder of input tables or replaced, it is computed anew, so a
+repeated load sees new captures.
 """
 
 from __future__ import annotations
@@ -16,6 +20,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from pagelake import session
+from pagelake.sources.tables import table_path
+
+# Tables on which shared results depend.
+INPUTS = ("captures", "crawl_runs", "sites", "searches", "images", "vacancy_store")
 
 _SHARED: dict[tuple, DataFrame] = {}
 
@@ -32,9 +40,31 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def _input_state(spark: SparkSession, root: str) -> tuple:
+    """Size, number of files and time of change of each input table in a folder."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    state = []
+    for name in INPUTS:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            summary = fs.getContentSummary(path)
+            state.append((name, summary.getLength(), summary.getFileCount(), fs.getFileStatus(path).getModificationTime()))
+    return tuple(state)
+
+
+def _full_key(spark: SparkSession, key: tuple) -> tuple | None:
+    """The key with the session and the state of its input folder; None if the inputs can't be told apart."""
+    if not all(k is None or isinstance(k, (str, int, tuple)) for k in key):
+        return None
+    return (spark.sparkContext.applicationId, *key, _input_state(spark, key[1]))
+
+
 def cached(spark: SparkSession, key: tuple) -> DataFrame | None:
-    """The shared result for ``key`` if this session already computed it, else None."""
-    return _SHARED.get((spark.sparkContext.applicationId,) + key)
+    """The shared result for ``key`` if this session already computed it from the same files, else None."""
+    full_key = _full_key(spark, key)
+    return None if full_key is None else _SHARED.get(full_key)
 
 
 def release(spark: SparkSession) -> int:
@@ -67,9 +97,9 @@ def shared(spark: SparkSession, key: tuple, build) -> DataFrame:
     each time.
     """
     name = str(key[0])
-    if not all(k is None or isinstance(k, (str, int, tuple)) for k in key):
+    full_key = _full_key(spark, key)
+    if full_key is None:
         return materialize(build(), name)
-    full_key = (spark.sparkContext.applicationId,) + key
     if full_key not in _SHARED:
         _SHARED[full_key] = materialize(build(), name)
     return _SHARED[full_key]

@@ -294,7 +294,7 @@ def vacancy_upsert(spark: SparkSession, root: str, store: str | None = None) ->
     either the old or the new table, never a mix.
     """
     target = seed_store(spark, root, store)
-    batch = vacancy_rows(spark, root, None, 10000)
+    batch = vacancy_rows(spark, root, None, None)
     values = F.struct(*[F.col(c) for c in STORE_COLUMNS if c != "id"])
     order = F.struct("fetched_at", "crawl_id", "seq", "pos")
     latest = batch.groupBy("id").agg(F.max_by(values, order).alias("_v")).select(

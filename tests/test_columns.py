@@ -51,7 +51,7 @@ def test_parse_salary_null(spark):
     ("/v/0012345", 12345),
     ("/v/1234", 0),
     ("https://jobs.example.com/vacancy/98765", 98765),
-    (None, None),
+    (None, 0),
 ])
 def test_id_from_link(spark, link, expected):
     assert one(spark, C.id_from_link("a"), link) == expected
