@@ -44,7 +44,7 @@ def pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH) -> DataFrame:
         encode = Encoder(text.value)
         for batch in batches:
             rows, numbers, starts, lengths, sums = [], [], [], [], []
-            for row, ids in enumerate(encode(batch.column("text").to_pylist())):
+            for row, ids in enumerate(encode(batch.column("text"))):
                 for k, at in enumerate(range(0, len(ids), 4 * length)):
                     piece = ids[at:at + 4 * length]
                     rows.append(row)

@@ -123,7 +123,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, shards: int) -> N
                     number = batch.column("shard")[0].as_py()
                     stream = stack.enter_context(NewFile(f"{folder}/shard-{number:05d}.ids"))
                 keys.append(batch.column("key").to_numpy())
-                for ids in encode(batch.column("text").to_pylist()):
+                for ids in encode(batch.column("text")):
                     stream.write(np.frombuffer(ids, np.uint32).astype(kind).tobytes())
                     sizes.append(len(ids) // 4)
         if stream is None:

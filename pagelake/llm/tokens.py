@@ -16,7 +16,7 @@ import numpy as np
 #: Words whose ids a task keeps; further new words are encoded again in each batch.
 KEPT_WORDS = 100_000
 #: Characters of text that are encoded at a time.
-BATCH_CHARS = 1_000_000
+BATCH_CHARS = 500_000
 BETWEEN = " \1"
 
 
@@ -73,11 +73,11 @@ class Encoder:
         ids = (lambda w: known.get(w) or fresh.get(w, b"")) if fresh else known.__getitem__
         return [(next(encoded) if w is None else b"".join(map(ids, w))) + self.end for w in words]
 
-    def __call__(self, texts: list[str | None]):
-        """The ids of each text, in order."""
+    def __call__(self, texts):
+        """The ids of each text of an Arrow column, in order; only a batch of texts is held at a time."""
         batch, chars = [], 0
         for text in texts:
-            batch.append(text or "")
+            batch.append(text.as_py() or "")
             chars += len(batch[-1])
             if chars > BATCH_CHARS:
                 yield from self._batch(batch)

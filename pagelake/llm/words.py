@@ -26,7 +26,9 @@ def text_blocks(texts, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, int, np.
     """Runs of whole texts of about ``limit`` bytes: (first row, row after the last, bytes, offsets)."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    texts = texts.cast(pa.large_string())
+    if texts.null_count:
+        texts = pc.fill_null(texts, "")
     offsets = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, texts.offset * 8) if len(texts) else np.zeros(1, np.int64)
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8) if len(texts) else np.zeros(0, np.uint8)
     first = 0
