@@ -34,6 +34,8 @@ class Encoder:
     """Encodes texts to little-endian 32-bit ids, each text followed by ``end``.  NULL counts as empty."""
 
     def __init__(self, definition: str, end: int = 0):
+        # A task has one core; more threads would each keep memory of their own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
