@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagelake.llm.storage import documents, stored
-from pagelake.llm.tokens import Encoder, definition
+from pagelake.llm.tokens import definition, encoder
 
 LENGTH = 2048
 TOKENIZER = "word_bpe_49k.json"
@@ -41,7 +41,7 @@ def pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH) -> DataFrame:
     kind = dict(docs.dtypes)["doc_id"]
 
     def cut(batches):
-        encode = Encoder(text.value)
+        encode = encoder(text.value)
         for batch in batches:
             rows, numbers, starts, lengths, sums = [], [], [], [], []
             for row, ids in enumerate(encode(batch.column("text"))):

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagelake.llm.storage import NewFile, documents, filesystem
-from pagelake.llm.tokens import Encoder, definition
+from pagelake.llm.tokens import definition, encoder
 from pagelake.llm.words import BASE, mix
 from pagelake.session import new_output_dir
 
@@ -114,7 +114,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, shards: int) -> N
     text = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def write(batches):
-        encode, keys, sizes, number, stream = Encoder(text.value), [], [], None, None
+        encode, keys, sizes, number, stream = encoder(text.value), [], [], None, None
         with ExitStack() as stack:
             for batch in batches:
                 if not batch.num_rows:

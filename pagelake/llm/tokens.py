@@ -3,21 +3,36 @@
 Both byte-level and word-end vocabularies start a new piece at a space that
 stands alone between other characters, whatever surrounds it.  So a text is the
 sequence of its space-led words, and the tokenizers library has to encode each
-distinct word once only.  New words are encoded many at a time, with a control
-character between them.  Texts with two spaces in a row are encoded as a whole.
+distinct word once only.  Most new words are runs of Latin letters with marks or
+line ends between them; each run is a piece of its own to the tokenizer, and its
+model encodes it directly.  Other new words go through the whole tokenizer, many
+at a time, with a control character between them.  Texts with a space that no
+word follows are encoded as a whole.
 """
 
 from __future__ import annotations
 
 import os
+import re
+from array import array
+from collections import ChainMap
+from functools import lru_cache
 
 import numpy as np
 
-#: Words whose ids a task keeps; further new words are encoded again in each batch.
-KEPT_WORDS = 100_000
+#: With more words than this, a worker forgets those that have not come up again.
+KEPT_WORDS = 150_000
 #: Characters of text that are encoded at a time.
 BATCH_CHARS = 500_000
 BETWEEN = " \1"
+#: Letters that stay one character when composed, in upper and in lower case.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+MARKS = ".,\n"
+LETTER_RUN = re.compile(f" ?[{LETTERS}]+")
+PLAIN_PART = re.compile(f" ?[{LETTERS}]+|[{MARKS}]")
+PLAIN_WORD = re.compile(f" ?[{LETTERS}]+[.,]?(?:\n[{LETTERS}]+[.,]?)*")
+#: A space that no word follows; it may belong to a longer run of white space.
+LONE_SPACE = re.compile(r" (?!\S)")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -30,6 +45,12 @@ def definition(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
+@lru_cache(maxsize=1)
+def encoder(definition: str) -> Encoder:
+    """The encoder of this worker process; later tasks find the words that earlier ones met."""
+    return Encoder(definition)
+
+
 class Encoder:
     """Encodes texts to little-endian 32-bit ids, each text followed by ``end``.  NULL counts as empty."""
 
@@ -42,11 +63,45 @@ class Encoder:
         self.between = self.tokenizer.encode(BETWEEN, add_special_tokens=False).ids
         self.end = np.uint32(end).tobytes()
         self.known: dict[str, bytes] = {}
+        self.repeated: set[str] = set()
+        self.pieces = self._letter_pieces()
+
+    def _piece(self, text: str) -> str | None:
+        """What the model is given for a text, if that is one piece."""
+        tokenizer = self.tokenizer
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        pieces = tokenizer.pre_tokenizer.pre_tokenize_str(text) if tokenizer.pre_tokenizer else []
+        return pieces[0][0] if len(pieces) == 1 else None
+
+    def _letter_pieces(self) -> dict[int, str] | None:
+        """How the tokenizer spells a space before letters and each letter, if it takes runs of letters as pieces."""
+        letters = [c for c in map(chr, range(256)) if re.fullmatch(f"[{LETTERS}]", c)]
+        spelled = [self._piece(c) for c in letters]
+        led = self._piece(" a")
+        if None in spelled or led is None or self._piece("".join(letters)) != "".join(spelled) or self._piece("a.") or self._piece("a\nb"):
+            return None
+        return dict(zip(map(ord, letters), spelled, strict=True)) | {ord(" "): led.removesuffix(self._piece("a"))}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, np.uint32).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _words(self, words: list[str]) -> dict[str, bytes]:
+    def _words(self, words: set[str]) -> dict[str, bytes]:
+        if not self.pieces:
+            return self._joined(list(words))
+        runs = set(filter(LETTER_RUN.fullmatch, words))
+        mixed = list(filter(PLAIN_WORD.fullmatch, words - runs))
+        parts = list(map(PLAIN_PART.findall, mixed))
+        fresh = list(runs.union(*parts).difference(self.known, MARKS))
+        out = self._joined(list(words.difference(runs, mixed).union(MARKS)))
+        model = self.tokenizer.model
+        if fresh:
+            pieces = "\0".join(fresh).translate(self.pieces).split("\0")
+            out.update(zip(fresh, [array("I", [t.id for t in model.tokenize(p)]).tobytes() for p in pieces], strict=True))
+        ids = ChainMap(out, self.known).__getitem__
+        out.update([(w, b"".join(map(ids, p))) for w, p in zip(mixed, parts, strict=True)])
+        return out
+
+    def _joined(self, words: list[str]) -> dict[str, bytes]:
         # A text's first word has no space before it, so it isn't set apart from what stands there.
         alone = [w for w in words if w[:1] != " " or "\1" in w or not self.between]
         out = dict(zip(alone, self._whole(alone), strict=True))
@@ -62,18 +117,19 @@ class Encoder:
     def _batch(self, texts: list[str]) -> list[bytes]:
         words, whole = [], []
         for text in texts:
-            if "  " in text:
+            if LONE_SPACE.search(text):
                 words.append(None)
                 whole.append(text)
             else:
                 words.append(text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text])
-        fresh = self._words(list(set().union(*filter(None, words)).difference(self.known)))
-        if len(self.known) < KEPT_WORDS:
-            self.known |= fresh
-            fresh = {}
-        known, encoded = self.known, iter(self._whole(whole))
-        ids = (lambda w: known.get(w) or fresh.get(w, b"")) if fresh else known.__getitem__
-        return [(next(encoded) if w is None else b"".join(map(ids, w))) + self.end for w in words]
+        used = set().union(*filter(None, words))
+        self.repeated |= used & self.known.keys()
+        self.known |= self._words(used.difference(self.known))
+        ids, encoded = self.known.__getitem__, iter(self._whole(whole))
+        out = [(next(encoded) if w is None else b"".join(map(ids, w))) + self.end for w in words]
+        if len(self.known) > KEPT_WORDS:
+            self.known, self.repeated = {w: self.known[w] for w in self.repeated}, set()
+        return out
 
     def __call__(self, texts):
         """The ids of each text of an Arrow column, in order; only a batch of texts is held at a time."""
