@@ -7,7 +7,9 @@ score every long unbroken token.  A token is a secret if its log-likelihood
 under the first exceeds that under the second by ``EVIDENCE``.
 
 The models are trained from labelled strings; ``samples`` derives them from the
-corpus, where the base patterns mark the random ones.  Everything runs as Spark
+corpus, where the base patterns mark the random ones, and teaches ordinary words in
+capitals too, which few texts have.  Characters that join words (``JOINTS``) count for
+neither model, so paths and compounds are judged by their words.  Everything runs as Spark
 column expressions.  Positions count code points, from 0, end exclusive.
 
 NULL and empty texts have no spans.  Without any labelled random string the
@@ -29,10 +31,11 @@ PATTERNS = {
     "access": (r"AKIA[A-Z0-9]{16,}", 0, 20),
     "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
-ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_-="
-#: Unbroken tokens long enough to judge that have a letter, and a digit or a capital after a small letter.
-TOKEN = r"(?<![\p{L}\p{N}+/_=-])(?=[0-9+/_=-]*[A-Za-z])(?=[A-Za-z+/_=-]*[0-9]|[A-Z+/_=-]*[a-z][a-z+/_=-]*[A-Z])[A-Za-z0-9+/_=-]{16,}(?![\p{L}\p{N}])"
-ORDINARY = r"[A-Za-z][A-Za-z0-9_-]{5,}"
+JOINTS = "+/_-="
+ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789" + JOINTS
+#: Unbroken tokens long enough to judge that have a letter.
+TOKEN = r"(?<![\p{L}\p{N}+/_=-])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}(?![\p{L}\p{N}])"
+ORDINARY = r"[A-Za-z][A-Za-z0-9_-]+"
 EVIDENCE = 15.0
 #: Documents with a base secret from which the models learn at most.
 SAMPLE = 2000
@@ -69,7 +72,8 @@ def samples(docs: DataFrame, limit: int = SAMPLE) -> DataFrame:
     found = base_spans(chosen.orderBy(F.xxhash64("text")).limit(limit))
     secrets = F.array_distinct(F.transform(F.concat(*(f"base_{kind}" for kind in PATTERNS)), lambda s: s["value"]))
     rest = F.regexp_replace("text", any_secret, " ")
-    words = found.select(F.explode(F.regexp_extract_all(rest, F.lit(ORDINARY), F.lit(0))).alias("value"), F.lit(0).alias("random"))
+    both_cases = F.flatten(F.transform(F.regexp_extract_all(rest, F.lit(ORDINARY), F.lit(0)), lambda word: F.array(word, F.upper(word))))
+    words = found.select(F.explode(both_cases).alias("value"), F.lit(0).alias("random"))
     return found.select(F.explode(secrets).alias("value"), F.lit(1).alias("random")).union(words)
 
 
@@ -88,7 +92,7 @@ def train(labelled: DataFrame) -> list[float]:
 
     ``labelled``: value (string), random (1 or 0).  Pairs seen seldom or never take their
     chance from all characters alike in random strings, and from how often the
-    second character occurs at all in identifiers.
+    second character occurs at all in identifiers.  Pairs with one of ``JOINTS`` have ratio 0.
     """
     size = len(ALPHABET) + 1
     counts = [[0] * size**2 for _ in range(2)]
@@ -104,7 +108,8 @@ def train(labelled: DataFrame) -> list[float]:
             own = (1 - general) / sum(row) if any(row) else 0
             chance += [log(c * own + (general if own else 1) * letter / sum(letters)) for c, letter in zip(row, letters, strict=True)]
         chances.append(chance)
-    return [b - a for a, b in zip(*chances, strict=True)]
+    joints = {ALPHABET.index(c) + 1 for c in JOINTS}
+    return [0.0 if joints & {*divmod(pair, size)} else b - a for pair, (a, b) in enumerate(zip(*chances, strict=True))]
 
 
 def evidence(value: Column, ratios: list[float]) -> Column:
