@@ -1,9 +1,11 @@
 """Order MinHash: document fingerprints that follow the edit distance of texts.
 
 A text's k-mers are its runs of ``WORDS`` words, numbered by occurrence, so a
-repeated run counts as often as it occurs.  Each k-mer's hash deals it to one of
-``BINS`` bins.  Of each bin the ``CHOSEN`` k-mers with the smallest hashes are
-taken in the order in which they stand in the text, and hashed as a tuple.  Two
+repeated run counts as often as it occurs.  The range of the k-mers' hashes is a
+circle cut into ``BINS`` bins.  From the start of each bin on, the next ``CHOSEN``
+k-mers are taken in the order in which they stand in the text, and hashed as a
+tuple.  A bin with too few k-mers is thus filled from those after it, and
+short texts show their order as long ones do.  Two
 texts agree on a bin if they share these k-mers in the same order; unlike plain
 MinHash, moving passages around lowers the likeness.
 
@@ -24,6 +26,7 @@ from pagelake.llm.storage import documents
 
 WORDS = 3
 BINS_BITS = 6
+BINS = 1 << BINS_BITS
 CHOSEN = 2
 PLACE_BITS = 24
 PLACE = (1 << PLACE_BITS) - 1
@@ -41,8 +44,8 @@ def _starts(values: Column, part) -> Column:
 
 
 def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the array ``name``: one number for each bin that has k-mers, led by the bin's number."""
-    bin_of = lambda x: F.shiftrightunsigned(x, 64 - BINS_BITS)
+    """Add the array ``name``: one number for each bin, led by the bin's number; none for a text without words."""
+    bin_of = lambda x: F.shiftright(x, 64 - BINS_BITS)  # from -BINS / 2, in the order of the sorted hashes
     words = F.array_remove(F.split(F.coalesce(F.col(text), F.lit("")), "[ \\t\\n\\x0B\\f\\r]+"), "")
     df = df.withColumn("_words", words)
     places = F.sequence(F.lit(0), F.greatest(F.size("_words") - WORDS, F.lit(0)))
@@ -61,19 +64,20 @@ def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     df = df.withColumn("_runs", _starts(F.col("_mers"), bin_of))
 
     def tuples(start: Column) -> Column:
-        number = bin_of(F.get("_mers", start))
-        least = F.filter(F.array(*(F.get("_mers", start + k) for k in range(CHOSEN))), lambda x: bin_of(x) == number)
-        ordered = F.sort_array(F.transform(least, lambda x: F.struct(x.bitwiseAND(PLACE).alias("place"), F.shiftright(x, PLACE_BITS).alias("mer"))))
+        # the bins after the previous k-mer's, empty but for the last, all begin with the same k-mers
+        before = F.when(start > 0, bin_of(F.get("_mers", start - 1))).otherwise(bin_of(F.element_at("_mers", -1)) - BINS)
+        bins = (bin_of(F.get("_mers", start)) - before).cast("int")
+        following = F.array(*(F.get("_mers", (start + k) % F.size("_mers")) for k in range(CHOSEN)))
+        ordered = F.sort_array(F.transform(following, lambda x: F.struct(x.bitwiseAND(PLACE).alias("place"), F.shiftright(x, PLACE_BITS).alias("mer"))))
         hashed = F.xxhash64(F.transform(ordered, lambda x: x["mer"]))
-        return F.shiftleft(number, 26).bitwiseOR(hashed.bitwiseAND((1 << 26) - 1))
+        return F.transform(F.array_repeat(hashed.bitwiseAND((1 << 26) - 1), bins), lambda x, k: F.shiftleft((before + 1 + k).bitwiseAND(BINS - 1), 26).bitwiseOR(x))
 
-    return df.withColumn(name, F.coalesce(F.transform("_runs", tuples), F.expr("cast(array() as array<bigint>)"))).drop("_words", "_mers", "_runs")
+    return df.withColumn(name, F.coalesce(F.sort_array(F.flatten(F.transform("_runs", tuples))), F.expr("cast(array() as array<bigint>)"))).drop("_words", "_mers", "_runs")
 
 
 def likeness(a: str, b: str) -> Column:
-    """Share of bins on which two fingerprints agree, among those that either has."""
-    bins = lambda name: F.transform(name, lambda x: F.shiftright(x, 26))
-    either = F.size(F.array_union(bins(a), bins(b)))
+    """Share of bins on which two fingerprints agree."""
+    either = F.greatest(F.size(a), F.size(b))
     return F.when(either == 0, F.lit(1.0)).otherwise(F.size(F.array_intersect(a, b)) / either)
 
 

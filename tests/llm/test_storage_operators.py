@@ -83,6 +83,18 @@ def test_fingerprints_follow_order_and_edits(spark):
     assert near[1, 0] > 0.7 and near[2, 1] < 0.2 and near[4, 3] == 1
 
 
+def test_fingerprints_of_short_texts_follow_order(spark):
+    rows = []
+    for k in range(30):
+        words = [f"w{k}x{j}" for j in range(40)]
+        rows.append((" ".join(words), " ".join(words[20:] + words[:20])))
+    rows += [("one", "one"), ("one two three four", "one two three four")]
+    found = fingerprints.with_fingerprint(spark.createDataFrame(rows, "text string, swapped string"), "text", "a")
+    found = fingerprints.with_fingerprint(found, "swapped", "b").withColumn("near", fingerprints.likeness("a", "b")).collect()
+    assert all([x >> 26 for x in r.a] == list(range(fingerprints.BINS)) for r in found)
+    assert 0.3 < sum(r.near for r in found[:30]) / 30 < 0.55 and found[30].near == found[31].near == 1
+
+
 def test_hilbert_curve_moves_one_step_at_a_time(spark):
     grid = spark.range(8).selectExpr("cast(id as int) a").crossJoin(spark.range(8).selectExpr("cast(id as int) b")).crossJoin(spark.range(8).selectExpr("cast(id as int) c"))
     cells = [tuple(r)[1:] for r in sorted(map(tuple, grid.select(sharding.curve_index([grid.a, grid.b, grid.c], 3), "a", "b", "c").collect()))]
