@@ -37,7 +37,7 @@ ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789" + JO
 TOKEN = r"(?<![\p{L}\p{N}+/_=-])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}(?![\p{L}\p{N}])"
 ORDINARY = r"[A-Za-z][A-Za-z0-9_-]+"
 EVIDENCE = 15.0
-#: Documents with a base secret from which the models learn at most.
+#: Different texts with a base secret from which the models learn at most.
 SAMPLE = 2000
 
 _SPANS = "array<struct<start: int, end: int, value: string>>"
@@ -66,10 +66,10 @@ def base_spans(docs: DataFrame) -> DataFrame:
 
 
 def samples(docs: DataFrame, limit: int = SAMPLE) -> DataFrame:
-    """Labelled strings (value, random) from at most ``limit`` documents that hold a secret, chosen by hash."""
+    """Labelled strings (value, random) from at most ``limit`` different texts that hold a secret, chosen by hash."""
     any_secret = "|".join(pattern for pattern, *_ in PATTERNS.values())
     chosen = docs.select(F.coalesce("text", F.lit("")).alias("text")).filter(F.col("text").rlike(any_secret))
-    found = base_spans(chosen.orderBy(F.xxhash64("text")).limit(limit))
+    found = base_spans(chosen.distinct().orderBy(F.xxhash64("text")).limit(limit))
     secrets = F.array_distinct(F.transform(F.concat(*(f"base_{kind}" for kind in PATTERNS)), lambda s: s["value"]))
     rest = F.regexp_replace("text", any_secret, " ")
     both_cases = F.flatten(F.transform(F.regexp_extract_all(rest, F.lit(ORDINARY), F.lit(0)), lambda word: F.array(word, F.upper(word))))
