@@ -41,7 +41,7 @@ def pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH) -> DataFrame:
     kind = dict(docs.dtypes)["doc_id"]
 
     def cut(batches):
-        encode = encoder(text.value)
+        encode = encoder(text)
         for batch in batches:
             rows, numbers, starts, lengths, sums = [], [], [], [], []
             for row, ids in enumerate(encode(batch.column("text"))):

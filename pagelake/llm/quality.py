@@ -157,7 +157,7 @@ def held_out(share: int = 3, rest: int = 1) -> Column:
 
 def _trained(spark: SparkSession, folder: str) -> Model:
     labels = spark.read.parquet(os.path.join(folder, "labels.parquet")).select("doc_id", F.col("quality").alias("label"))
-    return fit(documents(spark, folder).filter(~held_out()), labels)
+    return fit(documents(spark, folder).filter(~held_out()), labels.filter(~held_out()))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

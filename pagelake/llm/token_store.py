@@ -114,7 +114,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, shards: int) -> N
     text = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def write(batches):
-        encode, keys, sizes, number, stream = encoder(text.value), [], [], None, None
+        encode, keys, sizes, number, stream = encoder(text), [], [], None, None
         with ExitStack() as stack:
             for batch in batches:
                 if not batch.num_rows:

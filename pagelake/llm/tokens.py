@@ -16,9 +16,9 @@ import os
 import re
 from array import array
 from collections import ChainMap
-from functools import lru_cache
 
 import numpy as np
+from pyspark import Broadcast
 
 #: With more words than this, a worker forgets those that have not come up again.
 KEPT_WORDS = 150_000
@@ -45,10 +45,15 @@ def definition(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
-@lru_cache(maxsize=1)
-def encoder(definition: str) -> Encoder:
-    """The encoder of this worker process; later tasks find the words that earlier ones met."""
-    return Encoder(definition)
+def encoder(definition: Broadcast) -> Encoder:
+    """The encoder for a broadcast tokenizer definition.
+
+    A worker process keeps its copy of a broadcast value between tasks, and the encoder
+    with it, so later tasks find the words that earlier ones met.
+    """
+    if not hasattr(definition, "encoder"):
+        definition.encoder = Encoder(definition.value)
+    return definition.encoder
 
 
 class Encoder:
