@@ -19,18 +19,11 @@ pages are to be spread first.
 
 from __future__ import annotations
 
-import sys
-
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Ship this package's functions to Python workers by value, so executors need
-# no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])
-
 
 def page_udf(fn, fields: str, n_inputs: int = 2):
     """Vectorised UDF ``(body, url, ...) -> array<struct<fields>>`` around ``fn``."""
