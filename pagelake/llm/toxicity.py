@@ -39,11 +39,13 @@ from pagelake.llm.words import by_text, text_blocks
 SPAN, DECAY = 6, 0.6
 LANDMARKS = 160
 #: Words of clean texts that a round of training compares at first; those it takes for insults join them.
-COMPARED = 10_000
+COMPARED = 20_000
 #: Labelled texts of each class that training reads at most, and the longest of them in characters.
-SAMPLE, LONGEST = 2000, 10_000
+SAMPLE, LONGEST = 3000, 10_000
 #: A word is compared in stretches of this many characters that overlap by half.
 STRETCH = 24
+#: How strongly training holds the second word's say in a text's score down.
+SECOND = 3.0
 #: Evidence of a text without words.
 HARMLESS = -1.0
 
@@ -260,11 +262,12 @@ def _calibrated(found: np.ndarray, toxic: np.ndarray, rounds: int = 50) -> np.nd
     inputs = np.column_stack((found, np.ones(len(found))))
     # Aims short of 0 and 1 keep the line finite when evidence separates the classes.
     aims = np.where(toxic, 1 - 1 / (toxic.sum() + 2), 1 / ((~toxic).sum() + 2))
-    line = np.zeros(inputs.shape[1])
+    # One insult is enough, so the second word decides only where much speaks for it.
+    line, ridge = np.zeros(3), np.array([1e-3, SECOND, 1e-3])
     for _ in range(rounds):
         chance = 1 / (1 + np.exp(-np.clip(inputs @ line, -30, 30)))
         spread = inputs * (chance * (1 - chance) + 1e-6)[:, None]
-        line = line + np.linalg.solve(inputs.T @ spread + 1e-3 * np.eye(len(line)), inputs.T @ (aims - chance) - 1e-3 * line)
+        line = line + np.linalg.solve(inputs.T @ spread + np.diag(ridge), inputs.T @ (aims - chance) - ridge * line)
     return line
 
 

@@ -72,9 +72,12 @@ class Hasher:
         return (self.total[n:] - self.total[:-n]) * self.inverse[:-n]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word, and where each text's words begin in that list."""
-    inside = ~SPACES[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word, and where each text's words begin in that list.
+
+    ``between`` marks the bytes that belong to no word.
+    """
+    inside = ~between[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True  # words end where a text ends
     before = np.concatenate(([False], inside[:-1])) & ~cut[:-1] if len(data) else inside
@@ -83,9 +86,9 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, np.flatnonzero(inside & ~after) + 1, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = True, between: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, and where each text's words begin in that list."""
-    starts, stops, bounds = word_spans(data, offsets)
+    starts, stops, bounds = word_spans(data, offsets, between)
     return mix(Hasher(LOWER[data] if lower else data).runs(starts, stops)), bounds
 
 
