@@ -99,38 +99,43 @@ def train(samples: list[tuple[np.ndarray, np.ndarray, int]], width: int = 8, epo
     return model
 
 
-def _counted(batches):
+def _samples(batches):
+    """Training samples of labelled texts."""
     for batch in batches:
-        rows = []
-        for first, last, data, offsets in text_blocks(batch.column("text"), limit=1):
-            found = [numbers for numbers, _ in features(data, offsets)]
-            numbers, counts = np.unique(np.concatenate(found), return_counts=True)
-            rows.append((numbers.astype(np.int32).tobytes(), counts.astype(np.int32).tobytes()))
-        yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.binary()), pa.array([r[1] for r in rows], pa.binary()), batch.column("label").cast(pa.int32())], ["numbers", "counts", "label"])
+        labels = batch.column("label").to_pylist()
+        for first, _, data, offsets in text_blocks(batch.column("text"), limit=1):
+            numbers, counts = np.unique(np.concatenate([n for n, _ in features(data, offsets)]), return_counts=True)
+            yield numbers.astype(np.int32), counts.astype(np.int32), labels[first]
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
+def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple[np.ndarray, float]:
     """Train on at most ``sample`` texts of each class, chosen by a hash of their ids.
 
-    ``docs``: doc_id, text.  ``labels``: doc_id, label (0 or 1).
+    ``docs``: doc_id, text.  ``labels``: doc_id, label (0 or 1).  Training runs in one task; only the
+    folded model comes back.
     """
     one = labels.filter("doc_id is not null and label in (0, 1)").groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("_other"))
     one = one.filter("label = _other").select("doc_id", "label")
     chosen = [one.filter(F.col("label") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for k in (0, 1)]
     chosen = F.broadcast(chosen[0].union(chosen[1]))  # 2 * sample rows of two numbers
     texts = docs.select("doc_id", "text").join(chosen, "doc_id").orderBy(F.xxhash64("doc_id"), F.xxhash64("text")).limit(2 * sample)
-    counted = texts.select("text", "label").mapInArrow(_counted, "numbers binary, counts binary, label int")
-    model = train([(np.frombuffer(r.numbers, np.int32), np.frombuffer(r.counts, np.int32), r.label) for r in counted.toLocalIterator()])
-    # Training saw the classes in other shares than they have among the labels.
+    # Training sees the classes in other shares than they have among the labels.
     labelled = {r.label: r["count"] for r in one.groupBy("label").count().collect()}
-    if len(labelled) == 2:
-        model.bias += np.log([labelled[k] / min(labelled[k], sample) for k in (0, 1)])
-    return model
+
+    def learn(batches):
+        model = train(list(_samples(batches)))
+        if len(labelled) == 2:
+            model.bias += np.log([labelled[k] / min(labelled[k], sample) for k in (0, 1)])
+        table, bias = model.folded()
+        yield pa.RecordBatch.from_pydict({"table": [table.tobytes()], "bias": [bias]})
+
+    model = texts.select("text", "label").repartition(1).mapInArrow(learn, "table binary, bias double").collect()
+    return (np.frombuffer(model[0].table, np.float32), model[0].bias) if model else train([]).folded()
 
 
-def score(docs: DataFrame, model: Model) -> DataFrame:
+def score(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
     """Add ``score``, the probability of class 1, to every row; all columns pass through."""
-    shared = docs.sparkSession.sparkContext.broadcast(model.folded())
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def scored(batches):
         table, bias = shared.value
@@ -155,7 +160,7 @@ def held_out(share: int = 3, rest: int = 1) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % share == rest, F.lit(False))
 
 
-def _trained(spark: SparkSession, folder: str) -> Model:
+def _trained(spark: SparkSession, folder: str) -> tuple[np.ndarray, float]:
     labels = spark.read.parquet(os.path.join(folder, "labels.parquet")).select("doc_id", F.col("quality").alias("label"))
     return fit(documents(spark, folder).filter(~held_out()), labels.filter(~held_out()))
 
