@@ -14,8 +14,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pagelake import session
+from pagelake.functions.columns import SUPERJOB_ID_OFFSET
 from pagelake.operators import paging
 from pagelake.operators import vacancies as V
+from pagelake.operators.dedup import first_by
+from pagelake.operators.runs import value_runs
 from pagelake.plans.shared import cached, shared
 from pagelake.sinks.tables import StoredTable
 from pagelake.sources import tables as S
@@ -309,6 +312,29 @@ def vacancy_upsert(spark: SparkSession, root: str, store: str | None = None) ->
     return target.read().select(*STORE_COLUMNS, "updated")
 
 
+OFFER = ["name", "min_compensation", "max_compensation", "compensation_currency", "location"]
+
+
+def vacancy_history(spark: SparkSession, root: str) -> DataFrame:
+    """One row per period in which a vacancy was offered with the same name, salary and location.
+
+    A sighting is one id in one capture, at its first position there.  Links without an id can't be
+    told apart and are left out.
+    """
+    no_id = F.when(F.col("site") == "superjob", SUPERJOB_ID_OFFSET).otherwise(0)
+    cards = card_rows(spark, root).filter(F.col("id") != no_id)
+    sightings = first_by(
+        cards.select(F.col("site").alias("source"), "id", "crawl_id", "fetched_at", "url", "seq", "pos", *OFFER),
+        ["source", "id", "crawl_id", "fetched_at", "url"], F.struct("pos"),
+    )
+    runs = value_runs(sightings, ["source", "id"], ["fetched_at", "crawl_id", "seq", "url"], OFFER)
+    periods = runs.groupBy("source", "id", F.col("run").cast("int").alias("version"), "runs").agg(
+        *(F.first(c).alias(c) for c in OFFER),
+        F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"), F.count(F.lit(1)).alias("sightings"),
+    )
+    return periods.select("source", "id", "version", *OFFER, "first_seen", "last_seen", "sightings", (F.col("version") == F.col("runs")).alias("current"))
+
+
 # Reference SQL (DuckDB dialect, input tables as views under their names):
 # the default salary search, straight from the stored table.
 VACANCY_SALARY_SEARCH_SQL = """

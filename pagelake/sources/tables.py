@@ -5,6 +5,7 @@ Inputs are Parquet tables in one folder, one ``<name>.parquet`` each:
 * ``captures``: fetched pages, API responses and page snapshots;
 * ``images``: fetched photo bytes by URL;
 * ``crawl_runs``, ``sites``, ``searches``: crawl, site and search constants;
+* ``crawl_ends``: a mark for each crawl that has ended;
 * ``vacancy_store``: vacancies stored by an earlier load.
 
 A job's ``root`` is the folder of tables, or a mapping from table name to a
@@ -45,19 +46,24 @@ def read_table(spark: SparkSession, root, name: str) -> DataFrame:
 def with_tables(root, **frames) -> dict:
     """A table mapping equal to ``root`` with some tables replaced by DataFrames."""
     base = dict(root) if isinstance(root, dict) else {
-        n: table_path(root, n) for n in ("captures", "images", "crawl_runs", "sites", "searches", "vacancy_store")
+        n: table_path(root, n) for n in ("captures", "images", "crawl_runs", "crawl_ends", "sites", "searches", "vacancy_store")
     }
     base.update(frames)
     return base
 
 
 def capture_stream(spark: SparkSession, root, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Captures read as a stream of appended files.
+    """Captures read as a stream of appended files."""
+    return table_stream(spark, root, "captures", max_files_per_trigger)
 
-    A capture folder is streamed as it is; a single capture file is streamed
-    from its parent folder with a file-name filter.
+
+def table_stream(spark: SparkSession, root, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """An input table read as a stream of appended files.
+
+    A folder is streamed as it is; a single file is streamed from its parent
+    folder with a file-name filter.
     """
-    path = table_path(root, "captures")
+    path = table_path(root, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
