@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagelake.operators.extract import extract
+
 
 def _pick(df: DataFrame, keys: list[str], order: Column, how: str) -> DataFrame:
     values = [c for c in df.columns if c not in keys]
@@ -30,8 +32,12 @@ def last_by(df: DataFrame, keys: list[str], order: Column) -> DataFrame:
     return _pick(df, keys, order, "last")
 
 
-def latest_ok_capture(captures: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key, the latest capture with status 200 and a body (ties: greatest crawl_id)."""
+def latest_extracted(captures: DataFrame, fn, fields: str) -> DataFrame:
+    """What ``fn`` extracts from the latest capture of each url with status 200 and a body (ties: greatest crawl_id).
+
+    ``fn`` gives one record for every page.  Pages are read where they lie and only their records
+    are shuffled, so a page with several good captures is parsed several times but never moved.
+    """
     ok = captures.filter((F.col("status") == 200) & F.col("body").isNotNull())
-    ok = ok.select(*keys, *[c for c in ("crawl_id", "site", "kind", "seq", "url", "body", "fetched_at") if c not in keys])
-    return last_by(ok, keys, F.struct("fetched_at", "crawl_id"))
+    records = extract(ok, fn, fields, ["url", "fetched_at", "crawl_id"]).drop("pos")
+    return last_by(records, ["url"], F.struct("fetched_at", "crawl_id")).drop("fetched_at", "crawl_id")

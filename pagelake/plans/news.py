@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pagelake import session
 from pagelake.functions import columns as C
 from pagelake.operators import news as N
-from pagelake.operators.dedup import latest_ok_capture
+from pagelake.operators.dedup import latest_extracted
 from pagelake.operators.extract import extract
 from pagelake.sinks.tables import StoredTable
 from pagelake.sources import tables as S
@@ -56,8 +56,7 @@ def news_title_rejects(spark: SparkSession, root: str, section: str = DEFAULT_SE
 
 def article_meta(spark: SparkSession, root: str) -> DataFrame:
     """Publication datetime and source of each article URL, from its latest good capture."""
-    pages = latest_ok_capture(S.scan_captures(spark, root, SECTIONED, "detail"), ["url"])
-    return extract(pages, N.article_meta, N.ARTICLE_FIELDS, ["url"]).drop("pos")
+    return latest_extracted(S.scan_captures(spark, root, SECTIONED, "detail"), N.article_meta, N.ARTICLE_FIELDS)
 
 
 def news_enriched(spark: SparkSession, root: str, section: str = DEFAULT_SECTION) -> DataFrame:

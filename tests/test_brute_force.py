@@ -135,7 +135,7 @@ def test_inbox_load_equals_scroll_walk(spark, data_dir, out_dir):
     texts = {}
     for url, c in bodies.items():
         found = M.message_body(c["body"], url)
-        if found:
+        if found[0][1] is not None:
             texts[url] = (re.sub(r"\s+", " ", found[0][0]).strip(), found[0][1])
     expected = []
     for crawl_id, snaps in kept.items():
