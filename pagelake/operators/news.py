@@ -19,7 +19,7 @@ SECTION_HREF = re.compile(r"/section/([^/]+)/")
 SECTION_FIELDS = "section string, link string, title string, has_title boolean"
 ARTICLE_FIELDS = "date string, source string"
 TOP_FIELDS = "href string, title string, date string"
-RUBRIC_FIELDS = "href string, title string, byline string, kept boolean"
+RUBRIC_FIELDS = "href string, title string, byline string, kept boolean, has_anchor boolean"
 
 LEAD_CLASS = "newsitem__title link-holder"
 REST_CLASS = "link link_flex"
@@ -143,6 +143,7 @@ def rubric_items(section: str | None):
                 dom.text_before_first_child(anchor) if anchor is not None else None,
                 byline,
                 kept,
+                anchor is not None,
             ))
         return rows
 

@@ -49,15 +49,17 @@ def price_fallback(price, discount):
     )
 
 
-def book_details(spark: SparkSession, root: str, site: str) -> DataFrame:
+def _book_rows(spark: SparkSession, root: str, site: str) -> DataFrame:
+    """Followed book pages of one shop, with price texts after the fallback."""
     followed = L.followed_details(spark, root, (site,)).select("crawl_id", "url")
     rows = latest_detail_records(spark, root, site, BOOK_SHOPS[site], SH.BOOK_FIELDS)
     rows = rows.join(followed, ["crawl_id", "url"], "left_semi")
     price, discount = price_fallback(F.col("price"), F.col("discount_price"))
-    return rows.select(
-        "crawl_id", F.col("url").alias("link"), "title", "authors",
-        C.digits_only(price).alias("price"), C.digits_only(discount).alias("discount_price"), "rate",
-    )
+    return rows.select("crawl_id", F.col("url").alias("link"), "title", "authors", price.alias("price"), discount.alias("discount_price"), "rate")
+
+
+def book_details(spark: SparkSession, root: str, site: str) -> DataFrame:
+    return _book_rows(spark, root, site).withColumns({c: C.digits_only(F.col(c)) for c in ("price", "discount_price")})
 
 
 def book_details_a(spark: SparkSession, root: str) -> DataFrame:
@@ -81,3 +83,37 @@ def books_crawl(spark: SparkSession, root: str, store: str | None = None) -> Dat
     names = [consts[s]["collection"] for s in BOOK_SHOPS]
     target.replace(books, names)
     return target.read(names).select("shop", *BOOK_COLUMNS)
+
+
+def book_price_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Price fields of followed book pages that hold no digit, and so no price.
+
+    A page without any price text is one too; a missing discount is normal.
+    """
+    found = []
+    for shop in BOOK_SHOPS:
+        rows = _book_rows(spark, root, shop)
+        fields = F.array(*(F.struct(F.lit(c).alias("field"), F.col(c).alias("price_text")) for c in ("price", "discount_price")))
+        rows = rows.select(F.lit(shop).alias("shop"), "crawl_id", "link", F.explode(fields).alias("f")).select("shop", "crawl_id", "link", "f.*")
+        reason = F.when(F.col("price_text").isNull() & (F.col("field") == "price"), "no_text").when(~F.col("price_text").rlike("[0-9]"), "no_digit")
+        found.append(rows.withColumn("reason", reason).filter("reason is not null"))
+    return found[0].unionByName(found[1]).select("shop", "crawl_id", "link", "field", "reason", "price_text")
+
+
+def book_price_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Books that both shops offer, with each shop's lowest current price and the cheaper shop.
+
+    A book is known by its title and set of authors, whatever their case, spaces and order.
+    """
+    tidy = lambda text: F.lower(C.collapse_spaces(text))
+    lowest = []
+    for shop, price in zip(BOOK_SHOPS, ("price_a", "price_b"), strict=True):
+        rows = book_details(spark, root, shop).select(
+            tidy(F.col("title")).alias("title"),
+            F.array_join(F.array_sort(F.array_distinct(F.transform("authors", tidy))), "; ").alias("authors"),
+            F.coalesce("discount_price", "price").try_cast("long").alias("price"),
+        )
+        lowest.append(rows.filter("title != '' and price is not null").groupBy("title", "authors").agg(F.min("price").alias(price)))
+    shop_a, shop_b = BOOK_SHOPS
+    cheaper = F.when(F.col("price_a") < F.col("price_b"), shop_a).when(F.col("price_b") < F.col("price_a"), shop_b)
+    return lowest[0].join(lowest[1], ["title", "authors"]).withColumn("cheaper", cheaper)

@@ -54,20 +54,37 @@ def news_title_rejects(spark: SparkSession, root: str, section: str = DEFAULT_SE
     return rows.select("crawl_id", "seq", "fetched_at", "pos", "link", F.lit("no_title").alias("reason"))
 
 
+def news_rejects_all_sites(spark: SparkSession, root: str, section: str = DEFAULT_SECTION) -> DataFrame:
+    """Headlines and stories of all three sites that lack an anchor, a title or a byline, with the first reason that applies."""
+    headlines = _section_anchors(spark, root, section).filter("not has_title").withColumn("reason", F.lit("no_title"))
+    top = _top_rows(spark, root).filter("title is null").withColumns({"link": F.col("href"), "reason": F.lit("no_title")})
+    stories = _rubric_rows(spark, root, section).filter("not kept").withColumns(
+        {"link": F.col("href"), "reason": F.when(F.col("has_anchor"), "no_byline").otherwise("no_anchor")}
+    )
+    sites = {SECTIONED: headlines, TOP: top, RUBRIC: stories}
+    columns = ["crawl_id", "url", "fetched_at", "pos", "link", "reason"]
+    found = [rows.select(F.lit(site).alias("site"), *columns) for site, rows in sites.items()]
+    return found[0].unionByName(found[1]).unionByName(found[2])
+
+
 def article_meta(spark: SparkSession, root: str) -> DataFrame:
     """Publication datetime and source of each article URL, from its latest good capture."""
     return latest_extracted(S.scan_captures(spark, root, SECTIONED, "detail"), N.article_meta, N.ARTICLE_FIELDS)
 
 
-def news_enriched(spark: SparkSession, root: str, section: str = DEFAULT_SECTION) -> DataFrame:
-    """Section headlines with their article's date and source (NULL when no article)."""
+def article_links(spark: SparkSession, root: str, section: str = DEFAULT_SECTION) -> DataFrame:
+    """Section headlines with the address of their article in ``_article``."""
     base = site_constants(spark, root)[SECTIONED]["base_url"]
-    links = news_section_links(spark, root, section).withColumn(
+    return news_section_links(spark, root, section).withColumn(
         "_article", F.when(F.col("link").startswith("//"), F.concat(F.lit("https:"), F.col("link")))
         .otherwise(C.prefix_relative("link", F.lit(base)))
     )
+
+
+def news_enriched(spark: SparkSession, root: str, section: str = DEFAULT_SECTION) -> DataFrame:
+    """Each section headline with its article's date and source (NULL when no article)."""
     meta = article_meta(spark, root).withColumnRenamed("url", "_article")
-    return links.join(meta, "_article", "left").select(
+    return article_links(spark, root, section).join(meta, "_article", "left").select(
         "crawl_id", "seq", "fetched_at", "pos", "link", "title", "date", "source"
     )
 

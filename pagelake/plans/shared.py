@@ -31,13 +31,18 @@ _SHARED: dict[tuple, DataFrame] = {}
 _WRITTEN: dict[str, list[str]] = {}
 
 
-def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
-    """``df`` computed once, written below the checkpoint folder and read back."""
+def written(df: DataFrame, name: str = "stage") -> str:
+    """The path of a new table below the checkpoint folder that holds the rows of ``df``."""
     spark = df.sparkSession
     folder = f"{session.checkpoint_dir(spark).rstrip('/')}/pagelake-shared/{name}-{uuid.uuid4().hex}"
     _WRITTEN.setdefault(spark.sparkContext.applicationId, []).append(folder)
     df.write.mode("errorifexists").parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    return folder
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """``df`` computed once, written below the checkpoint folder and read back."""
+    return df.sparkSession.read.schema(df.schema).parquet(written(df, name))
 
 
 def _input_state(spark: SparkSession, root: str) -> tuple:
@@ -46,6 +51,8 @@ def _input_state(spark: SparkSession, root: str) -> tuple:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     state = []
     for name in INPUTS:
+        if isinstance(root, dict) and name not in root:
+            continue
         path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
         fs = path.getFileSystem(conf)
         if fs.exists(path):
@@ -55,10 +62,12 @@ def _input_state(spark: SparkSession, root: str) -> tuple:
 
 
 def _full_key(spark: SparkSession, key: tuple) -> tuple | None:
-    """The key with the session and the state of its input folder; None if the inputs can't be told apart."""
+    """The key with the session and the state of its input tables; None if the inputs can't be told apart."""
+    root = key[1]
+    key = tuple(tuple(sorted(k.items())) if isinstance(k, dict) and all(isinstance(v, str) for v in k.values()) else k for k in key)
     if not all(k is None or isinstance(k, (str, int, tuple)) for k in key):
         return None
-    return (spark.sparkContext.applicationId, *key, _input_state(spark, key[1]))
+    return (spark.sparkContext.applicationId, *key, _input_state(spark, root))
 
 
 def cached(spark: SparkSession, key: tuple) -> DataFrame | None:
@@ -92,8 +101,8 @@ def release(spark: SparkSession) -> int:
 def shared(spark: SparkSession, key: tuple, build) -> DataFrame:
     """The materialised result of ``build()`` for ``key`` in this session.
 
-    Keys holding anything but plain values (such as a table mapping with
-    DataFrames, as streaming jobs pass) are built and materialised afresh
+    Keys holding anything but plain values and mappings of tables to paths (such as a
+    mapping with DataFrames, as streaming jobs pass) are built and materialised afresh
     each time.
     """
     name = str(key[0])

@@ -19,7 +19,7 @@ from pagelake.operators import paging
 from pagelake.operators import vacancies as V
 from pagelake.operators.dedup import first_by
 from pagelake.operators.runs import value_runs
-from pagelake.plans.shared import cached, shared
+from pagelake.plans.shared import cached, materialize, shared
 from pagelake.sinks.tables import StoredTable
 from pagelake.sources import tables as S
 from pagelake.sources.constants import site_constants
@@ -312,6 +312,42 @@ def vacancy_upsert(spark: SparkSession, root: str, store: str | None = None) ->
     return target.read().select(*STORE_COLUMNS, "updated")
 
 
+def vacancy_search_load(
+    spark: SparkSession, root: str, search: str = "python", boards=None, max_pages: int = 1, key: str = "id", store: str | None = None
+) -> DataFrame:
+    """Load the vacancies of one search afresh, then add unseen ones from one page more.
+
+    The search text counts as typed; ``key`` (id or link) tells which vacancies are the same.  The second load
+    adds the first sighting of each key that the table doesn't hold.  Found, added and total
+    rows of both loads go to ``<store>-reports``.
+    """
+    boards = choose_boards(boards)
+    if key not in ("id", "link"):
+        raise ValueError("key must be 'id' or 'link'")
+    target = StoredTable(spark, store or session.new_output_dir(spark, "vacancy-search"))
+    runs = S.crawl_runs(spark, root).filter(F.col("search") == search).select("crawl_id", "started_at")
+    pages = S.scan_captures(spark, root, boards, "listing").join(runs, "crawl_id", "left_semi")
+    rows = vacancy_rows(spark, S.with_tables(root, captures=pages), boards, max_pages + 1)
+    columns = [*TABLE_COLUMNS[:6], "id", *TABLE_COLUMNS[6:]]
+    rows = materialize(rows.select("site", *columns), "search-vacancies")
+
+    first = rows.filter(_page_cap(boards, max_pages))
+    target.replace(first.select(*columns, F.lit(False).alias("added")))
+    rank = F.when(F.col("source") == "hh", 0).otherwise(1)
+    order = F.struct(rank.alias("rank"), "started_at", "crawl_id", "seq", "pos")
+    sightings = rows.join(runs, "crawl_id").groupBy(F.col(key).alias("_key")).agg(F.min_by(F.struct(*columns), order).alias("_v"))
+    stored = target.read().select(F.col(key).alias("_stored")).distinct()
+    new = sightings.join(stored, F.col("_key").eqNullSafe(F.col("_stored")), "left_anti").select("_v.*", F.lit(True).alias("added"))
+    observed = Observation("added")
+    target.append(new.observe(observed, F.count(F.lit(1)).alias("n")))
+
+    counts = rows.agg(F.count_if(_page_cap(boards, max_pages)).alias("first"), F.count(F.lit(1)).alias("second")).first()
+    added = observed.get["n"]
+    reports = [(1, counts["first"], counts["first"], counts["first"]), (2, counts["second"], added, counts["first"] + added)]
+    StoredTable(spark, target.path + "-reports").replace(spark.createDataFrame(reports, "load int, found long, added long, total long"))
+    return target.read()
+
+
 OFFER = ["name", "min_compensation", "max_compensation", "compensation_currency", "location"]
 
 

@@ -60,7 +60,7 @@ def move_stop(key: tuple, events: Iterator[pd.DataFrame], state: GroupState) ->
     state.update((stop, ended, published, sorted(ahead)))
 
 
-def _run(rows: DataFrame, folder: str) -> None:
+def append_stream(rows: DataFrame, folder: str) -> None:
     """Append a stream's new rows to a Parquet folder, each once whatever fails or restarts."""
     writer = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", folder + "-checkpoint")
     writer.trigger(availableNow=True).start(folder).awaitTermination()
@@ -77,7 +77,7 @@ def stream_finished_vacancies(
     captures = S.table_stream(spark, root, "captures", max_files_per_trigger)
     pages = P.listing_pages(spark, {"captures": captures}, P.BOARDS, max_pages)
     cards = V.extract_cards(pages.filter("status = 200 and body is not null"))
-    _run(cards, folder + "/cards")
+    append_stream(cards, folder + "/cards")
 
     arrived = spark.readStream.schema(cards.schema).parquet(folder + "/cards")
     # A page's first card stands for the page.
@@ -86,7 +86,7 @@ def stream_finished_vacancies(
     none = F.lit(None).cast("int")
     events = events.unionByName(ends.select("crawl_id", none.alias("first"), none.alias("seq")))
     stops = events.groupBy("crawl_id").applyInPandasWithState(move_stop, STOPS, STATE, "append", GroupStateTimeout.NoTimeout)
-    _run(stops, folder + "/stops")
+    append_stream(stops, folder + "/stops")
 
     stops = spark.read.schema(STOPS).parquet(folder + "/stops").groupBy("crawl_id").agg(F.max("stop").alias("stop"))
     stored = spark.read.schema(cards.schema).parquet(folder + "/cards")

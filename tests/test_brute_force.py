@@ -394,7 +394,7 @@ def test_news_load_equals_feed_walk(spark, data_dir, out_dir):
             expected.append(("topnews", c["crawl_id"], utc(c["fetched_at"]), pos, link, clean, date, source))
     rubric = sites["rubricnews"]
     for c in fronts("rubricnews"):
-        for pos, (href, title, byline, ok) in enumerate(N.rubric_items("politics")(c["body"], c["url"])):
+        for pos, (href, title, byline, ok, _) in enumerate(N.rubric_items("politics")(c["body"], c["url"])):
             if not ok:
                 continue
             m = re.search(r"(.+)\s+(\d+:\d+)", byline)
@@ -660,7 +660,7 @@ def test_headline_history_and_bylines_by_hand(spark, data_dir):
 
     pairs = set()
     for c in fronts("rubricnews"):
-        for _, _, byline, ok in N.rubric_items(None)(c["body"], c["url"]):
+        for _, _, byline, ok, _ in N.rubric_items(None)(c["body"], c["url"]):
             if ok:
                 pairs.add((byline, utc(c["fetched_at"]).date()))
     expected = []

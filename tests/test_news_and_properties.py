@@ -60,7 +60,7 @@ def test_rubric_items_keep_position_of_skipped_items():
         '<div class="story__date">Агентство 10:00</div></div></div>'
     )
     rows = news.rubric_items("politics")(page, "https://rubric.example/")
-    assert rows == [("/s/1", "Первая", "ТАСС 9:07", True), (None, None, "x", False), ("/s/3", "Третья", None, False)]
+    assert rows == [("/s/1", "Первая", "ТАСС 9:07", True, True), (None, None, "x", False, False), ("/s/3", "Третья", None, False, True)]
 
 
 def test_incremental_load_twice_adds_nothing(spark, small_tables, out_dir):
