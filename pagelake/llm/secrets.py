@@ -40,15 +40,19 @@ EVIDENCE = 15.0
 #: Different texts with a base secret from which the models learn at most.
 SAMPLE = 2000
 
+#: Matches that are placed in a text at a time.
+PART = 200
+
 _SPANS = "array<struct<start: int, end: int, value: string>>"
 
 
 def matches(text: Column, pattern: str, group: int, shortest: int = 0) -> Column:
     """Leftmost non-overlapping matches: array of (start, end, value of the group)."""
-    whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    whole = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.length)
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    between = F.split(text, pattern, -1)
-    steps = F.transform(whole, lambda m, k: F.struct(F.length(between[k]).alias("gap"), F.length(m).alias("size"), values[k].alias("value")))
+    between = F.transform(F.split(text, pattern, -1), F.length)
+    # Zipped, each list is worked out once for the text.  The stretch after the last match belongs to none.
+    steps = F.slice(F.arrays_zip(between.alias("gap"), whole.alias("size"), values.alias("value")), F.lit(1), F.size(values))
 
     def add(state: Column, step: Column) -> Column:
         start = state["at"] + step["gap"]
@@ -56,7 +60,18 @@ def matches(text: Column, pattern: str, group: int, shortest: int = 0) -> Column
         return F.struct((start + step["size"]).alias("at"), F.concat(state["found"], F.array(span)).alias("found"))
 
     none = F.expr(f"cast(array() as {_SPANS})")
-    found = F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("found")), add, lambda state: state["found"])
+
+    def place(steps: Column) -> Column:
+        """Growing a list copies it, so long ones grow in parts: first where each part begins, then the spans within each."""
+        firsts = F.when(F.size(steps) > 0, F.sequence(F.lit(1), F.size(steps), F.lit(PART))).otherwise(F.expr("cast(array() as array<int>)"))
+        parts = F.transform(firsts, lambda first: F.slice(steps, first, F.lit(PART)))
+        sizes = F.transform(parts, lambda part: F.aggregate(part, F.lit(0), lambda total, step: total + step["gap"] + step["size"]))
+        begins = F.aggregate(sizes, F.array(F.lit(0)), lambda ends, size: F.concat(ends, F.array(F.element_at(ends, -1) + size)))
+        begun = F.slice(F.arrays_zip(parts.alias("part"), begins.alias("begin")), F.lit(1), F.size(parts))
+        return F.flatten(F.transform(begun, lambda p: F.aggregate(p["part"], F.struct(p["begin"].alias("at"), none.alias("found")), add, lambda state: state["found"])))
+
+    # As the element of a list, the steps are worked out once and not again for each part.
+    found = F.flatten(F.transform(F.array(steps), place))
     return F.when(text.rlike(pattern), F.filter(found, lambda s: F.length(s["value"]) >= shortest)).otherwise(none)
 
 
