@@ -21,7 +21,7 @@ import numpy as np
 from pyspark import Broadcast
 
 #: With more words than this, a worker forgets those that have not come up again.
-KEPT_WORDS = 150_000
+KEPT_WORDS = 600_000
 #: Characters of text that are encoded at a time.
 BATCH_CHARS = 500_000
 BETWEEN = " \1"
