@@ -11,22 +11,26 @@ once.  Two exact methods share the work:
   chain of L pages needs about log2(L) rounds.  A page is reachable when its
   chain head is the crawl's start, at a depth equal to its distance from it;
   pages on a loop with no way in are not reachable.
-* Every other crawl is searched breadth first, one round per link step: the
+* Every other crawl is searched breadth first, a few link steps per round: the
   frontier joins the edges and new (crawl, url) pairs are kept by an
   anti-join against those already reached.  Cycles end the search because
-  reached pages are never added twice.
+  reached pages are never added twice.  All rounds are partitions of one
+  table, so a late round has the same plan as an early one, with one scan of
+  the reached pages.
 
-Each round's result is written as a table in the session's checkpoint folder
-(counted while it is written, so a round is one job), which keeps lineage one
-round deep.  Round limits guard against mistakes.
+Each round's result is written in the session's checkpoint folder (counted
+while it is written, so a round is one job), which keeps lineage one round
+deep.  Round limits guard against mistakes.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from pagelake.plans.shared import materialize
+from pagelake.plans.shared import materialize, new_folder
 
 
 def reachable(starts: DataFrame, edges: DataFrame, visit_key=None) -> DataFrame:
@@ -106,29 +110,36 @@ def jump_to_heads(starts: DataFrame, edges: DataFrame) -> DataFrame:
     return starts.withColumn("depth", F.lit(0).cast("long")).unionByName(reached)
 
 
+# Link steps that one round of the breadth-first search takes.
+STEPS = 4
+
+
 def breadth_first(starts: DataFrame, edges: DataFrame, key) -> DataFrame:
-    """Reachable pages by breadth-first search, one round per link step."""
+    """Reachable pages by breadth-first search, ``STEPS`` link steps a round.
+
+    A page's least depth within a round is its depth: the frontier holds every page
+    whose depth is that of the round's start.
+    """
+    spark = starts.sparkSession
+    folder = new_folder(spark, "reached")
     limit = edges.select("crawl_id", "src").distinct().count() + 1
-    reached = materialize(starts.withColumn("depth", F.lit(0).cast("long")), "reached")
-    frontier = reached
+    first = starts.select("crawl_id", "url", F.lit(0).cast("long").alias("depth"))
+    first.write.parquet(f"{folder}/from_depth=0")
+    columns = "crawl_id string, url string, depth long"
     depth = 0
-    while True:
-        depth += 1
-        if depth > limit:
-            raise RuntimeError("reachability did not converge within the round limit")
-        step = (
-            frontier.select("crawl_id", key(F.col("url")).alias("src"))
-            .join(edges, ["crawl_id", "src"])
-            .select("crawl_id", F.col("dst").alias("url"))
-            .distinct()
-        )
-        found = Observation(f"round-{depth}")
-        new = step.join(reached.select("crawl_id", "url"), ["crawl_id", "url"], "left_anti").withColumn(
-            "depth", F.lit(depth).cast("long")
-        )
-        new = materialize(new.observe(found, F.count(F.lit(1)).alias("n")), "reached")
-        if found.get["n"] == 0:
-            break
-        reached = reached.unionByName(new)
-        frontier = new
-    return reached
+    while depth <= limit:
+        reached = spark.read.schema(columns).parquet(folder).select("crawl_id", "url")
+        frontier = spark.read.schema(columns).parquet(f"{folder}/from_depth={depth}").filter(F.col("depth") == depth)
+        steps = []
+        for step in range(1, STEPS + 1):
+            sources = frontier.select("crawl_id", key(F.col("url")).alias("src")).distinct()
+            frontier = sources.join(edges, ["crawl_id", "src"]).select("crawl_id", F.col("dst").alias("url")).distinct()
+            steps.append(frontier.withColumn("depth", F.lit(depth + step).cast("long")))
+        found = reduce(DataFrame.unionByName, steps).groupBy("crawl_id", "url").agg(F.min("depth").alias("depth"))
+        new = found.join(reached, ["crawl_id", "url"], "left_anti")
+        depth += STEPS
+        last = Observation(f"depth-{depth}")
+        new.observe(last, F.count_if(F.col("depth") == depth).alias("n")).write.parquet(f"{folder}/from_depth={depth}")
+        if last.get["n"] == 0:
+            return spark.read.schema(columns).parquet(folder).select("crawl_id", "url", "depth")
+    raise RuntimeError("reachability did not converge within the round limit")

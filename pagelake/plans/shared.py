@@ -31,11 +31,16 @@ _SHARED: dict[tuple, DataFrame] = {}
 _WRITTEN: dict[str, list[str]] = {}
 
 
-def written(df: DataFrame, name: str = "stage") -> str:
-    """The path of a new table below the checkpoint folder that holds the rows of ``df``."""
-    spark = df.sparkSession
+def new_folder(spark: SparkSession, name: str) -> str:
+    """The path of a new folder below the checkpoint folder, for an intermediate table."""
     folder = f"{session.checkpoint_dir(spark).rstrip('/')}/pagelake-shared/{name}-{uuid.uuid4().hex}"
     _WRITTEN.setdefault(spark.sparkContext.applicationId, []).append(folder)
+    return folder
+
+
+def written(df: DataFrame, name: str = "stage") -> str:
+    """The path of a new table below the checkpoint folder that holds the rows of ``df``."""
+    folder = new_folder(df.sparkSession, name)
     df.write.mode("errorifexists").parquet(folder)
     return folder
 
