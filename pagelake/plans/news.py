@@ -9,7 +9,7 @@ date.  The three feeds are unioned by column name into the stored news table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagelake import session
@@ -74,11 +74,13 @@ def article_meta(spark: SparkSession, root: str) -> DataFrame:
 
 def article_links(spark: SparkSession, root: str, section: str = DEFAULT_SECTION) -> DataFrame:
     """Section headlines with the address of their article in ``_article``."""
+    return news_section_links(spark, root, section).withColumn("_article", _article_address(spark, root))
+
+
+def _article_address(spark: SparkSession, root: str) -> Column:
+    """A headline's ``link`` as an absolute address."""
     base = site_constants(spark, root)[SECTIONED]["base_url"]
-    return news_section_links(spark, root, section).withColumn(
-        "_article", F.when(F.col("link").startswith("//"), F.concat(F.lit("https:"), F.col("link")))
-        .otherwise(C.prefix_relative("link", F.lit(base)))
-    )
+    return F.when(F.col("link").startswith("//"), F.concat(F.lit("https:"), F.col("link"))).otherwise(C.prefix_relative("link", F.lit(base)))
 
 
 def news_enriched(spark: SparkSession, root: str, section: str = DEFAULT_SECTION) -> DataFrame:
@@ -190,3 +192,30 @@ def headline_history(spark: SparkSession, root: str) -> DataFrame:
         F.min_by("title", first_key).alias("first_title"),
         F.max_by("title", last_key).alias("last_title"),
     )
+
+
+# How each feed writes its dates; the zone is added to those without one.
+DATE_FORMS = {SECTIONED: "yyyy-MM-dd'T'HH:mm:ssXXX", TOP: "H:mm, d MMMM yyyy VV", RUBRIC: "yyyy-MMM-d H:mm VV"}
+
+
+def published_at(feed: str, timezone: str) -> Column:
+    """The column ``date`` of a feed as a moment; NULL if it can't be read."""
+    text = F.col("date") if feed == SECTIONED else F.concat("date", F.lit(f" {timezone}"))
+    return F.try_to_timestamp(text, F.lit(DATE_FORMS[feed]))
+
+
+def news_timeline(spark: SparkSession, root: str, section: str = DEFAULT_SECTION, timezone: str = "UTC") -> DataFrame:
+    """One row per story of the three news sites, with the moment of its publication.
+
+    The earliest readable date counts; title and source are those of the latest sighting.  Dates
+    without an offset are read in ``timezone``.
+    """
+    moment = F.coalesce(*(F.when(F.col("feed") == feed, published_at(feed, timezone)) for feed in DATE_FORMS))
+    link = F.when(F.col("feed") == SECTIONED, _article_address(spark, root)).otherwise(F.col("link"))
+    stories = news_rows(spark, root, section).filter("link != ''").withColumns({"link": link, "_published": moment})
+    latest = F.max_by(F.struct("title", "source"), F.struct("fetched_at", "crawl_id", -F.col("pos"))).alias("_latest")
+    return stories.groupBy("feed", "link").agg(
+        F.min("_published").alias("published_at"), latest,
+        F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"),
+        F.count_distinct("crawl_id", "fetched_at").alias("sightings"),
+    ).select("feed", "link", "published_at", "_latest.*", "first_seen", "last_seen", "sightings")

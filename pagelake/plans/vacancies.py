@@ -18,7 +18,7 @@ from pagelake.functions.columns import SUPERJOB_ID_OFFSET
 from pagelake.operators import paging
 from pagelake.operators import vacancies as V
 from pagelake.operators.dedup import first_by
-from pagelake.operators.runs import value_runs
+from pagelake.operators.runs import value_runs, with_previous
 from pagelake.plans.shared import cached, materialize, shared
 from pagelake.sinks.tables import StoredTable
 from pagelake.sources import tables as S
@@ -348,6 +348,11 @@ def vacancy_search_load(
     return target.read()
 
 
+def identified(cards: DataFrame) -> DataFrame:
+    """Cards whose link holds a vacancy id."""
+    return cards.filter(F.col("id") != F.when(F.col("site") == "superjob", SUPERJOB_ID_OFFSET).otherwise(0))
+
+
 OFFER = ["name", "min_compensation", "max_compensation", "compensation_currency", "location"]
 
 
@@ -357,8 +362,7 @@ def vacancy_history(spark: SparkSession, root: str) -> DataFrame:
     A sighting is one id in one capture, at its first position there.  Links without an id can't be
     told apart and are left out.
     """
-    no_id = F.when(F.col("site") == "superjob", SUPERJOB_ID_OFFSET).otherwise(0)
-    cards = card_rows(spark, root).filter(F.col("id") != no_id)
+    cards = identified(card_rows(spark, root))
     sightings = first_by(
         cards.select(F.col("site").alias("source"), "id", "crawl_id", "fetched_at", "url", "seq", "pos", *OFFER),
         ["source", "id", "crawl_id", "fetched_at", "url"], F.struct("pos"),
@@ -371,6 +375,39 @@ def vacancy_history(spark: SparkSession, root: str) -> DataFrame:
     return periods.select("source", "id", "version", *OFFER, "first_seen", "last_seen", "sightings", (F.col("version") == F.col("runs")).alias("current"))
 
 
+def whole_crawls(spark: SparkSession, root: str) -> DataFrame:
+    """Crawls of the boards that have ended and miss no page, each with the one before of the same search."""
+    from pagelake.plans.captures import crawl_health
+
+    whole = crawl_health(spark, root).filter("pages > 0 and failed = 0 and gaps = 0").select("crawl_id")
+    ended = S.read_table(spark, root, "crawl_ends").select("crawl_id")
+    runs = S.crawl_runs(spark, root).filter(F.col("site").isin(*BOARDS) & F.col("search").isNotNull())
+    runs = runs.join(whole, "crawl_id", "left_semi").join(ended, "crawl_id", "left_semi")
+    runs = runs.select(F.col("site").alias("source"), "search", "started_at", "crawl_id")
+    return with_previous(runs, ["source", "search"], ["started_at", "crawl_id"], {"previous_crawl_id": "crawl_id"})
+
+
+def vacancy_search_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Vacancies that are new, gone or offered differently in a search since its crawl before.
+
+    Only ended crawls without a failed or missing page are compared, so a page that could not be
+    read never makes a vacancy vanish.  A gone vacancy shows its last offer.
+    """
+    pairs = materialize(whole_crawls(spark, root).filter("previous_crawl_id is not null").drop("started_at"), "crawl-pairs")
+    cards = identified(card_rows(spark, root)).select("crawl_id", "id", F.struct("fetched_at", "seq", "pos", "url").alias("_at"), F.struct(*OFFER).alias("offer"))
+    offers = cards.groupBy("crawl_id", "id").agg(F.min_by("offer", "_at").alias("offer"))
+    later = offers.join(pairs.select("crawl_id"), "crawl_id", "left_semi").withColumnRenamed("offer", "_new")
+    earlier = offers.select(F.col("crawl_id").alias("previous_crawl_id"), "id", F.col("offer").alias("_old"))
+    earlier = earlier.join(pairs.select("crawl_id", "previous_crawl_id"), "previous_crawl_id").drop("previous_crawl_id")
+    change = F.when(F.col("_old").isNull(), "new").when(F.col("_new").isNull(), "gone").when(F.col("_old") != F.col("_new"), "changed")
+    changes = later.join(earlier, ["crawl_id", "id"], "full").withColumn("change", change).filter("change is not null")
+    shown = F.coalesce("_new", "_old")
+    return changes.join(pairs, "crawl_id").select(
+        "source", "search", "crawl_id", "previous_crawl_id", "id", "change", *(shown[c].alias(c) for c in OFFER),
+        F.col("_old.min_compensation").alias("old_min"), F.col("_old.max_compensation").alias("old_max"),
+    )
+
+
 # Reference SQL (DuckDB dialect, input tables as views under their names):
 # the default salary search, straight from the stored table.
 VACANCY_SALARY_SEARCH_SQL = """
