@@ -37,6 +37,8 @@ SHORT_MASK = (0, 1, 2, 3)
 SHORTEST = 8
 BLOCK_WORDS = 2_000_000
 FILTER_BITS = 22
+#: Seeds in common that are held at once.
+PAIRS = 1 << 20
 
 OVERLAP = "struct<item_id: bigint, first_word: int, words: int, matched: int>"
 _TYPE = pa.list_(pa.struct([("item_id", pa.int64()), ("first_word", pa.int32()), ("words", pa.int32()), ("matched", pa.int32())]))
@@ -74,15 +76,23 @@ class Items:
 
     def hits(self, words: np.ndarray) -> np.ndarray:
         """Distinct (item, word of the block at which the item would begin) of all seeds in common."""
-        pairs = []
+        longest = int(np.diff(self.bounds).max(initial=0))
+        span = len(words) + longest + 1
+        pairs = [np.zeros(0, np.int64)]  # item and begin in one number
         for mask, present, hashes, places in self.tables:
             own = seeds(words, mask)
             at = np.flatnonzero(present[own >> np.uint64(64 - FILTER_BITS)])
             low, high = np.searchsorted(hashes, own[at]), np.searchsorted(hashes, own[at], "right")
-            times = high - low
-            found = places[np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())]
-            pairs.append(np.stack((self.item[found], np.repeat(at, times) - found + self.bounds[self.item[found]]), 1))
-        return np.unique(np.concatenate(pairs), axis=0)
+            upto = np.cumsum(high - low)
+            # Repeated words have very many seeds in common, but few places; so pairs are reduced in parts.
+            cuts = np.unique(np.searchsorted(upto, np.arange(0, upto[-1] if len(upto) else 0, PAIRS)))
+            for first, last in zip(cuts, [*cuts[1:], len(at)]):
+                start, times = low[first:last], (high - low)[first:last]
+                found = places[np.repeat(start - np.cumsum(times) + times, times) + np.arange(times.sum())]
+                item = self.item[found]
+                pairs.append(np.unique(item * span + np.repeat(at[first:last], times) - found + self.bounds[item] + longest))
+        item, begin = np.divmod(np.unique(np.concatenate(pairs)), span)
+        return np.stack((item, begin - longest), 1)
 
     def overlap(self, item: int, text: np.ndarray, begin: int) -> tuple[int, int, int] | None:
         """Longest run (first word, words, equal words) of windows that match, with the item laid at ``begin`` of the text."""
@@ -115,6 +125,8 @@ def overlaps(texts, items: Items) -> list[list[dict]]:
                     continue
                 if bounds[k] >= begin + length:
                     break
+                if best.get((k, item), (0, 0, 0))[1:] == (length, length):
+                    continue  # the whole item is found already, as in texts that repeat one word
                 run = items.overlap(item, words[bounds[k]:bounds[k + 1]], int(begin - bounds[k]))
                 if run and run[1:] > best.get((k, item), (0, 0, 0))[1:]:
                     best[k, item] = run

@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagelake.llm.ranges import edges, range_number
+from pagelake.llm.ranges import edges, range_number, text_edges
 from pagelake.llm.storage import documents, number_rows, stored
 
 BITS = 5
@@ -64,13 +64,6 @@ def curve_index(steps: list[Column], bits: int = BITS) -> Column:
     return F.aggregate(F.sequence(F.lit(bits - 1), F.lit(0), F.lit(-1)), start, walk, lambda at: at["index"])
 
 
-def _number(name: str, kind: str) -> Column:
-    """A column's values as numbers in the same order; of a string, its first six bytes."""
-    if kind != "string":
-        return F.col(name).cast("double")
-    return F.conv(F.rpad(F.hex(F.substring(F.encode(name, "utf-8"), 1, 6)), 12, "0"), 16, 10).cast("double")
-
-
 def hilbert_shards(docs: DataFrame, dimensions: list[str], shards: int, same: str, first: str) -> DataFrame:
     """Add ``shard`` and ``slot`` to every row; all columns pass through.
 
@@ -78,9 +71,11 @@ def hilbert_shards(docs: DataFrame, dimensions: list[str], shards: int, same: st
     """
     docs = stored(docs, "to-shard")
     kinds = dict(docs.dtypes)
-    numbers = {name: _number(name, kinds[name]) for name in dimensions}
-    cuts = edges(docs, numbers, 1 << BITS)
-    steps = [range_number(numbers[name], [float(c) for c in cuts[name]]) for name in dimensions]
+    texts = [name for name in dimensions if kinds[name] == "string"]
+    values = {name: F.col(name) if name in texts else F.col(name).cast("double") for name in dimensions}
+    cuts = edges(docs, {name: value for name, value in values.items() if name not in texts}, 1 << BITS) if len(texts) < len(dimensions) else {}
+    cuts |= {name: text_edges(docs, name, 1 << BITS) for name in texts}
+    steps = [range_number(values[name], cuts[name]) for name in dimensions]
     places = docs.groupBy(same).agg(F.min(F.struct(first, curve_index(steps).alias("curve"))).alias("_first")).select(F.col(same).alias("_same"), F.col("_first.curve").alias("_curve"))
     placed = docs.join(places, F.col(same).eqNullSafe(F.col("_same"))).drop("_same")
     ordered = number_rows(placed, [F.col("_curve"), F.col(same), F.col(first)])

@@ -7,8 +7,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pagelake.llm import fingerprints, packing, sharding, token_store, tokens, warc
+from pagelake.llm.ranges import range_number, text_edges
 
 ROWS = [(5, "a few words, don't  lose 12 of them"), (3, None), (4, ""), (None, "x\n y"), (7, "same text"), (7, "same text"), (7, "other"), (1, "wörd ñ " * 3000), (9, "<|endoftext|> it's \1 odd")]
 
@@ -109,6 +111,18 @@ def test_shards_are_even(spark, docs):
     assert sharding.hilbert_shards(rows.limit(0), ["source"], 4, "same", "doc_id").count() == 0
 
 
+def test_sources_that_begin_alike_are_told_apart(spark):
+    """Sixty-four sources with a long common beginning; one holds a third of the rows, some rows have none."""
+    rows = [(f"https://host.example/source_{k % 64:02d}",) for k in range(6400)] + [("https://host.example/source_09",)] * 3200 + [(None,)] * 5
+    table = spark.createDataFrame(rows, "source string").repartition(5)
+    cuts = text_edges(table, "source", 32)
+    assert cuts == sorted(set(cuts)) and 16 <= len(cuts) <= 32
+    steps = {r.source: r.step for r in table.distinct().withColumn("step", range_number(F.col("source"), cuts)).collect()}
+    named = sorted(s for s in steps if s)
+    assert steps[None] == 0 and [steps[s] for s in named] == [sum(c < s for c in cuts) for s in named]
+    assert len(set(steps.values())) > 16 and text_edges(table.limit(0), "source", 32) == []
+
+
 def test_archives_round_trip_in_any_split(spark, out_dir):
     pages = [(1, "http://a.example/\n", "x" * 1500), (2, None, "x" * 1500), (3, "u", "x" * 1500), (4, "u", "short"), (5, "u", "short"), (6, "u", None), (None, "u", "é"), *((k, "u", hashlib.sha256(b"%d" % k).hexdigest() * 50) for k in range(10, 60))]
     warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{out_dir}/warc")
