@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+
 from pagelake.functions import dom
-from pagelake.operators import mail, news, shops, vacancies
+from pagelake.operators import extract, mail, news, shops, vacancies
 
 
 def test_broken_markup_is_repaired():
@@ -144,3 +146,25 @@ def test_article_meta_optional_parts():
     )
     assert news.article_meta(page, "https://news.example/a/1") == [("2024-01-02T10:00:00+03:00", "Источник")]
     assert news.article_meta("<div>nothing</div>", "https://news.example/a/2") in ([], [(None, None)])
+
+
+def test_records_leave_the_worker_in_pieces(spark):
+    """Records of the first pages are handed on before the last page of the batch is parsed."""
+    parsed = []
+
+    def letters(body, url):
+        parsed.append(url)
+        return [(body[0], len(url)), {"letter": body[-1], "size": None}]
+
+    bodies = [None, *(f"{n % 10}{'x' * 10_000}" for n in range(1000)), None]
+    urls = [f"https://a.example/{n}" for n in range(len(bodies))]
+    pieces = extract.page_udf(letters, "letter string, size int").func(iter([(pa.array(bodies), pa.array(urls))]))
+    first = next(pieces)
+    assert len(first) == len(parsed) + 1 < 200
+    found = first.to_pylist() + [page for piece in pieces for page in piece.to_pylist()]
+    assert found == [[{"letter": b[0], "size": len(u)}, {"letter": "x", "size": None}] if b else [] for b, u in zip(bodies, urls)]
+
+
+def test_records_may_hold_numbers_for_text_fields(spark):
+    pieces = extract.page_udf(lambda body, url: [(len(body),)], "size string").func(iter([(pa.array(["ab"]), pa.array(["u"]))]))
+    assert [p.to_pylist() for p in pieces] == [[[{"size": "2"}]]]
