@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pagelake.operators import graph, paging, snapshots
-from pagelake.operators.dedup import first_by, last_by
+from pagelake.operators.dedup import drop_copies, first_by, last_by
+from pagelake.plans import vacancies
 
 
 def brute_stop(pages: dict[int, bool], first: int, bounded: bool):
@@ -48,6 +49,23 @@ def test_keep_prefix_drops_pages_after_the_stop(spark):
     assert sorted((r.crawl_id, r.seq) for r in kept.collect()) == [("a", 1), ("b", 1)]
 
 
+def test_drop_copies_keeps_each_capture_once(spark):
+    rows = [(c, at, url, pos, f"{c}{at}{url}{pos}") for c, at, url, pos in [
+        ("a", 1, "u", 0), ("a", 1, "u", 1),
+        ("a", 2, "u", 0),
+        ("b", 1, "u", 0), ("b", 1, "u", 1), ("b", 1, "u", 0), ("b", 1, "u", 1),
+        ("c", None, None, 0), ("c", None, None, 1), ("c", None, None, 0),
+    ]]
+    records = spark.createDataFrame(rows, "crawl_id string, fetched_at int, url string, pos int, name string")
+    assert sorted(r.name for r in drop_copies(records).collect()) == sorted({r[4] for r in rows})
+    assert drop_copies(records.filter("crawl_id = 'none'")).count() == 0
+
+
+def test_vacancy_table_does_not_shuffle_cards_to_apply_stops(spark, small_tables):
+    plan = vacancies.vacancy_table(spark, small_tables)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan
+
+
 def test_snapshot_growth_and_stop(spark):
     snaps = spark.createDataFrame([("m", s) for s in (1, 2, 3, 4)], "crawl_id string, seq int")
     items = spark.createDataFrame(
