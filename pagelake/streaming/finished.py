stream_finished_vacancies: take in a crawl's pages without copying its table

Symptom: in stream_finished_vacancies the step that keeps each crawl's stop took 14 s of task time for 2,515 crawls, with few rows for each crawl.
Evidence: the function called for each crawl took 1.3 ms, of which 0.9 ms went into dropping rows from a small pandas table.
Fix: Only the column of page numbers is filtered; the stops stay the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1182 -> 955 s, shuffle 0.25 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.51 GB, longest task 58 -> 48 s, peak JVM execution memory of a task 139 -> 68 MB; at 6 GB of input CPU 5121 -> 4051 s, shuffle 1.50 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 2.76 -> 3.05 GB, longest task 115 -> 97 s, peak JVM execution memory of a task 470 -> 76 MB; with hot keys, at 1 GB of input CPU 1392 -> 1222 s, shuffle 0.25 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.51 GB, longest task 66 -> 62 s, peak JVM execution memory of a task 139 -> 68 MB.

@@ -46,11 +46,11 @@ def move_stop(key: tuple, events: Iterator[pd.DataFrame], state: GroupState) ->
     stop, ended, published, ahead = state.get if state.exists else (None, False, None, [])
     ahead = set(ahead)
     for chunk in events:
-        pages = chunk.dropna(subset=["seq"])
+        pages = chunk["seq"].dropna()
         ended = bool(ended) or len(pages) < len(chunk)
         if len(pages):
-            stop = int(pages["first"].iloc[0]) if stop is None else stop
-            ahead.update(int(seq) for seq in pages["seq"].unique() if seq >= stop)
+            stop = int(chunk["first"][pages.index[0]]) if stop is None else stop
+            ahead.update(int(seq) for seq in pages.tolist() if seq >= stop)
     while stop in ahead:
         ahead.remove(stop)
         stop += 1
