stream_finished_vacancies: shuffle only the cards of repeated captures

Symptom: stream_finished_vacancies shuffled and sorted all stored vacancy cards whenever its table was read: 20 MB for 125,149 captures.
Evidence: the shuffle only served to drop copies, but about 1 % of captures come more than once.
Fix: Repeated captures are found by their first cards, and only their cards are shuffled, as in vacancy_table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1182 -> 955 s, shuffle 0.25 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.51 GB, longest task 58 -> 48 s, peak JVM execution memory of a task 139 -> 68 MB; at 6 GB of input CPU 5121 -> 4051 s, shuffle 1.50 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 2.76 -> 3.05 GB, longest task 115 -> 97 s, peak JVM execution memory of a task 470 -> 76 MB; with hot keys, at 1 GB of input CPU 1392 -> 1222 s, shuffle 0.25 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.51 GB, longest task 66 -> 62 s, peak JVM execution memory of a task 139 -> 68 MB.

@@ -29,6 +29,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pagelake import session
 from pagelake.operators import vacancies as V
+from pagelake.operators.dedup import drop_copies
 from pagelake.plans import vacancies as P
 from pagelake.sources import tables as S
 
@@ -90,5 +91,5 @@ def stream_finished_vacancies(
 
     stops = spark.read.schema(STOPS).parquet(folder + "/stops").groupBy("crawl_id").agg(F.max("stop").alias("stop"))
     stored = spark.read.schema(cards.schema).parquet(folder + "/cards")
-    kept = stored.dropDuplicates(["crawl_id", "fetched_at", "url", "pos"]).filter("has_anchor").join(stops, "crawl_id").filter("seq < stop")
+    kept = drop_copies(stored).filter("has_anchor").join(stops, "crawl_id").filter("seq < stop")
     return P.cleaned_cards(spark, root, kept).withColumn("source", F.col("site")).select(*COLUMNS)

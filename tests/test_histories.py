@@ -74,6 +74,8 @@ def test_finished_vacancies_equal_the_batch_table(spark, data_dir, tmp_path, fil
     for name, path in (("captures", "captures"), ("crawl_ends", "ends")):
         spark.read.parquet(f"{source}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{path}")
     found = finished.stream_finished_vacancies(spark, root, max_files_per_trigger=files).drop("id")
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan  # only repeated captures are shuffled to drop copies
     ended = spark.read.parquet(f"{source}/crawl_ends.parquet").select("crawl_id").distinct()
     expected = vacancies.vacancy_table(spark, source).join(ended, "crawl_id", "left_semi")
     assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
